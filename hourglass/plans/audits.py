@@ -283,3 +283,74 @@ def report_row_audit(spark: SparkSession, tables_dir: str, year: int = DEFAULT_Y
         .unionByName(breakdown_rows)
         .unionByName(summary_rows)
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from hourglass.functions import sql as _sql
+
+REPORT_QUARANTINE_SQL = f"""
+WITH {_sql.reason_cte(DEFAULT_YEAR)}
+SELECT * FROM reasoned WHERE reason IS NOT NULL
+"""
+
+REPORT_MONTH_LABELS_SQL = f"""
+WITH c AS (SELECT report_month AS raw_month, count(*) AS rows FROM time_log GROUP BY report_month),
+p AS (SELECT raw_month, rows, {_sql.month_of(_sql.utrim('raw_month'))} AS month FROM c)
+SELECT raw_month, rows, month, CASE WHEN month IS NOT NULL THEN strftime(month, '%B - %Y') END AS month_label FROM p
+"""
+
+METRIC_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS metric,
+  count(*) FILTER (WHERE {_sql.utrim(c)} = '') AS blank_cells,
+  count(*) FILTER (WHERE {_sql.is_number(_sql.utrim(c))}) AS numeric_cells,
+  count(*) FILTER (WHERE {_sql.utrim(c)} <> '' AND NOT {_sql.is_number(_sql.utrim(c))}) AS zeroed_cells,
+  coalesce(sum(CASE WHEN {_sql.is_number(_sql.utrim(c))} THEN TRY_CAST({_sql.utrim(c)} AS DOUBLE) END), 0.0) AS numeric_total
+FROM time_log"""
+    for c in METRIC_COLUMNS
+)
+
+DUPLICATE_LOG_ROWS_SQL = f"""
+SELECT {', '.join(LOG_COLUMNS)}, count(*) AS copies
+FROM time_log GROUP BY ALL HAVING count(*) >= 2
+"""
+
+IDENTITY_VARIANTS_SQL = f"""
+WITH {_sql.kept_cte(DEFAULT_YEAR)},
+per AS (SELECT {', '.join(IDENTITY)}, min(month) AS first_month, max(month) AS last_month, count(*) AS rows
+        FROM kept GROUP BY ALL)
+SELECT * FROM per WHERE qai_id IN (SELECT qai_id FROM per GROUP BY qai_id HAVING count(*) >= 2)
+"""
+
+ATTENDANCE_LONG_SQL = f"""
+WITH {_sql.sheet_cells_cte()}
+SELECT qai_id, header, day, status, active FROM cells
+"""
+
+STATUS_VOCABULARY_SQL = f"""
+WITH {_sql.sheet_cells_cte()}
+SELECT lower({_sql.utrim('status')}) AS status, count(*) AS cells,
+       lower({_sql.utrim('status')}) NOT IN ('', 'unavailable') AS active
+FROM cells GROUP BY 1
+"""
+
+MONTHLY_STATUS_COUNTS_SQL = f"""
+WITH {_sql.sheet_cells_cte()}
+SELECT qai_id, date_trunc('month', day)::DATE AS month, lower({_sql.utrim('status')}) AS status, count(*) AS cells,
+       lower({_sql.utrim('status')}) NOT IN ('', 'unavailable') AS active
+FROM cells GROUP BY 1, 2, 3
+"""
+
+JOINING_DATES_SQL = f"""
+SELECT {_sql.utrim('qai_id')} AS qai_id, joining_date AS raw,
+       {_sql.joining_text_of('joining_date')} AS joining_date,
+       {_sql.joining_date_of('joining_date')} IS NOT NULL AS is_date
+FROM attendance_sheet WHERE {_sql.utrim('qai_id')} <> ''
+"""
+
+DUPLICATE_ROSTER_IDS_SQL = f"""
+SELECT {_sql.utrim('qai_id')} AS qai_id, count(*) AS sheet_rows,
+       count(DISTINCT {_sql.joining_text_of('joining_date')}) AS joining_dates
+FROM attendance_sheet WHERE {_sql.utrim('qai_id')} <> ''
+GROUP BY 1 HAVING count(*) >= 2
+"""

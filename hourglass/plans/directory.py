@@ -127,3 +127,38 @@ def logs_after_offboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.join(off, cond, "inner").select(
         "qai_id", "work_day", "deleted_at", F.col("effective_work_hour").alias("effective_hours")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from hourglass.functions import sql as _sql
+
+_STEPS = f"""
+c AS (SELECT {_sql.utrim('qai_id')} AS qai_id, change_id, changed_at, op,
+             full_name, resource_type, resource_allocation, joining_date FROM member_changes),
+e AS (SELECT *, sum(CASE WHEN op = 'delete' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY qai_id ORDER BY changed_at, change_id ROWS UNBOUNDED PRECEDING) AS epoch
+      FROM c),
+s AS (SELECT qai_id, change_id, changed_at, op <> 'delete' AS exists_,
+        CASE WHEN op <> 'delete' THEN last(full_name IGNORE NULLS) OVER w END AS full_name,
+        CASE WHEN op <> 'delete' THEN last(resource_type IGNORE NULLS) OVER w END AS resource_type,
+        CASE WHEN op <> 'delete' THEN last(resource_allocation IGNORE NULLS) OVER w END AS resource_allocation,
+        CASE WHEN op <> 'delete' THEN last(joining_date IGNORE NULLS) OVER w END AS joining_date
+      FROM e
+      WINDOW w AS (PARTITION BY qai_id, epoch ORDER BY changed_at, change_id ROWS UNBOUNDED PRECEDING)),
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qai_id, changed_at ORDER BY change_id DESC) AS rn FROM s)
+       WHERE rn = 1),
+steps AS (SELECT *, lead(changed_at) OVER (PARTITION BY qai_id ORDER BY changed_at) AS next_at FROM st)"""
+
+MEMBER_DIRECTORY_CURRENT_SQL = f"""
+WITH {_STEPS}
+SELECT qai_id, full_name, resource_type, resource_allocation, joining_date, changed_at AS updated_at
+FROM steps WHERE next_at IS NULL AND exists_
+"""
+
+MEMBER_DIRECTORY_HISTORY_SQL = f"""
+WITH {_STEPS}
+SELECT qai_id, full_name, resource_type, resource_allocation, joining_date,
+       changed_at AS valid_from, next_at AS valid_to, next_at IS NULL AS is_current
+FROM steps WHERE exists_
+"""

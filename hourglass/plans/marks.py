@@ -41,3 +41,26 @@ def sheet_vs_marks_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("_sheet") == 0) & (F.col("_mark") == 1), "marks_only"
     )
     return both.select("qai_id", "day", kind.alias("kind")).filter(F.col("kind").isNotNull())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from hourglass.functions import sql as _sql
+
+_ACTIVE = f"(status IS NOT NULL AND lower({_sql.utrim('status')}) NOT IN ('', 'unavailable'))"
+
+MARKS_LATEST_STATUS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM attendance_marks),
+r AS (SELECT *, row_number() OVER (PARTITION BY qai_id, mark_date ORDER BY recorded_at DESC, mark_id DESC) AS rn,
+             count(*) OVER (PARTITION BY qai_id, mark_date) AS marks
+      FROM d)
+SELECT qai_id, mark_date, mark_id, status, source, recorded_at, {_ACTIVE} AS active, marks FROM r WHERE rn = 1
+"""
+
+MARKS_AFTER_CLOSE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM attendance_marks),
+r AS (SELECT *, {_sql.run_time_of("date_trunc('month', mark_date)::DATE")} AS due FROM d)
+SELECT mark_id, qai_id, mark_date, status, recorded_at,
+       CAST(floor(epoch_us(recorded_at - due) / 86400000000.0) AS BIGINT) AS days_late
+FROM r WHERE recorded_at >= due
+"""

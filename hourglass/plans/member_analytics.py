@@ -435,3 +435,134 @@ def attendance_log_mismatch_days(spark: SparkSession, tables_dir: str, year: int
         "qai_id", "day", F.lit("present_not_logged").alias("kind"), F.lit(0.0).alias("logged_hours")
     )
     return logged_not_present.unionByName(present_not_logged)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from hourglass.functions import sql as _sql
+
+_KEPT = _sql.kept_cte(DEFAULT_YEAR)
+_IDS = ", ".join(IDENTITY)
+_MONTHLY = f"""{_KEPT},
+monthly AS (
+  SELECT {_IDS}, month,
+         {_sql.nz('sum(effective_work_hour)')} AS eff, {_sql.nz('sum(client_billing_hours)')} AS bill,
+         {_sql.nz('sum(annotation_minutes)')} AS ann, {_sql.nz('sum(qa_minutes)')} AS qa,
+         {_sql.nz('sum(total_logged_hours)')} AS logged,
+         {' + '.join(_sql.nz(f'sum({m})') for m in MINUTE_METRICS)} AS minutes
+  FROM kept GROUP BY ALL
+)"""
+
+MONTH_OVER_MONTH_HOURS_SQL = f"""
+WITH {_MONTHLY}
+SELECT a.{IDENTITY[0]}, a.full_name, a.resource_type, a.resource_allocation, a.month, a.eff AS effective_hours,
+       b.eff AS prev_effective_hours, a.eff - b.eff AS change_hours
+FROM monthly a LEFT JOIN monthly b
+  ON a.qai_id = b.qai_id AND a.full_name = b.full_name AND a.resource_type = b.resource_type
+ AND a.resource_allocation = b.resource_allocation AND b.month = a.month - INTERVAL 1 MONTH
+"""
+
+YTD_RUNNING_TOTALS_SQL = f"""
+WITH {_MONTHLY}
+SELECT {_IDS}, month, eff AS effective_hours, ann + qa AS production_minutes,
+       sum(eff) OVER w AS ytd_effective_hours, sum(ann + qa) OVER w AS ytd_production_minutes
+FROM monthly
+WINDOW w AS (PARTITION BY {_IDS} ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+BILLING_EXCEEDS_EFFECTIVE_SQL = f"""
+WITH {_MONTHLY}
+SELECT {_IDS}, month, bill AS billing_hours, eff AS effective_hours, bill - eff AS excess
+FROM monthly WHERE bill > eff
+"""
+
+HOURS_RECONCILIATION_SQL = f"""
+WITH {_MONTHLY}
+SELECT {_IDS}, month, logged AS logged_hours, eff AS effective_hours,
+       {_sql.nz('minutes / 60.0')} AS minute_hours, {_sql.nz(f"logged - {_sql.nz('minutes / 60.0')}")} AS gap_hours
+FROM monthly
+"""
+
+SUMMARY_RESTATEMENTS_SQL = f"""
+WITH {_KEPT},
+s AS (
+  SELECT {_IDS}, month,
+    {_sql.nz(f"sum(CASE WHEN submitted_at IS NULL OR submitted_at < {_sql.run_time_of('month')} THEN effective_work_hour ELSE 0.0 END)")} AS at_run,
+    {_sql.nz('sum(effective_work_hour)')} AS final
+  FROM kept GROUP BY ALL
+)
+SELECT *, final - at_run AS delta FROM s WHERE at_run <> final
+"""
+
+TOP_MEMBERS_BY_EFFECTIVE_HOURS_SQL = f"""
+WITH {_KEPT},
+h AS (SELECT qai_id, month, {_sql.nz('sum(effective_work_hour)')} AS effective_hours FROM kept GROUP BY ALL),
+r AS (SELECT month, qai_id, effective_hours, rank() OVER (PARTITION BY month ORDER BY effective_hours DESC) AS rank FROM h)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+RESOURCE_TYPE_ROLLUP_SQL = f"""
+WITH {_KEPT}
+SELECT CASE grouping(resource_type, resource_allocation, month)
+         WHEN 0 THEN 'type_alloc_month' WHEN 2 THEN 'type_month' WHEN 6 THEN 'month' ELSE 'all' END AS level,
+       resource_type, resource_allocation, month, count(*) AS rows, count(DISTINCT qai_id) AS members,
+       {_sql.nz('sum(effective_work_hour)')} AS effective_hours
+FROM kept
+GROUP BY GROUPING SETS ((resource_type, resource_allocation, month), (resource_type, month), (month), ())
+"""
+
+PROJECT_MONTHLY_HOURS_SQL = f"""
+WITH {_KEPT},
+p AS (SELECT project, month, count(*) AS rows, count(DISTINCT qai_id) AS members,
+             {_sql.nz('sum(effective_work_hour)')} AS effective_hours,
+             {_sql.nz('sum(client_billing_hours)')} AS billing_hours
+      FROM kept GROUP BY ALL)
+SELECT *, CASE WHEN effective_hours <> 0 THEN billing_hours / effective_hours END AS billing_ratio FROM p
+"""
+
+WEEKLY_EFFECTIVE_HOURS_SQL = f"""
+WITH {_KEPT}
+SELECT qai_id, date_trunc('week', work_day)::DATE AS week_start,
+       {_sql.nz('sum(effective_work_hour)')} AS effective_hours, count(*) AS entries
+FROM kept WHERE work_day IS NOT NULL GROUP BY ALL
+"""
+
+OVER_EIGHT_HOUR_DAYS_SQL = f"""
+WITH {_KEPT},
+d AS (SELECT qai_id, work_day AS day, {_sql.nz('sum(effective_work_hour)')} AS effective_hours, count(*) AS entries
+      FROM kept WHERE work_day IS NOT NULL GROUP BY ALL)
+SELECT * FROM d WHERE effective_hours > 8
+"""
+
+WORK_MONTH_MISMATCH_SQL = f"""
+WITH {_KEPT}
+SELECT qai_id, month, work_day, effective_work_hour AS effective_hours,
+       (year(work_day) - year(month)) * 12 + (month(work_day) - month(month)) AS months_apart
+FROM kept WHERE work_day IS NOT NULL AND date_trunc('month', work_day)::DATE <> month
+"""
+
+SUBMISSION_LAG_BY_MONTH_SQL = f"""
+WITH {_KEPT},
+l AS (SELECT month, submitted_at,
+             CAST(floor(epoch_us(submitted_at - CAST(work_day AS TIMESTAMP)) / 86400000000.0) AS BIGINT) AS lag
+      FROM kept WHERE work_day IS NOT NULL AND submitted_at IS NOT NULL)
+SELECT month, count(*) AS entries, avg(lag) AS mean_lag_days, max(lag) AS max_lag_days,
+       avg(CASE WHEN submitted_at >= {_sql.run_time_of('month')} THEN 1.0 ELSE 0.0 END) AS late_share
+FROM l GROUP BY month
+"""
+
+LATE_LOG_ENTRIES_SQL = f"""
+WITH {_KEPT}
+SELECT qai_id, month, submitted_at,
+       CAST(floor(epoch_us(submitted_at - {_sql.run_time_of('month')}) / 86400000000.0) AS BIGINT) AS days_late,
+       effective_work_hour AS effective_hours
+FROM kept WHERE submitted_at IS NOT NULL AND submitted_at >= {_sql.run_time_of('month')}
+"""
+
+REPORT_ONLY_MEMBERS_SQL = f"""
+WITH {_KEPT}
+SELECT {_IDS}, count(DISTINCT month) AS months, {_sql.nz('sum(effective_work_hour)')} AS effective_hours
+FROM kept
+WHERE qai_id NOT IN (SELECT {_sql.utrim('qai_id')} FROM attendance_sheet)
+GROUP BY ALL
+"""

@@ -227,3 +227,75 @@ __all__ = [
     "build_summary",
     "summary_from_breakdown",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from hourglass.functions import sql as _sql
+from hourglass.schema import METRIC_COLUMNS as _METRICS
+
+MONTHLY_METRIC_SUMS_SQL = f"""
+WITH {_sql.kept_cte(DEFAULT_YEAR)}
+SELECT {', '.join(IDENTITY)}, month,
+       {', '.join(f"{_sql.nz(f'sum({m})')} AS {m}" for m in _METRICS)}
+FROM kept GROUP BY ALL
+"""
+
+MONTHLY_ACTIVE_DAYS_COUNTS_SQL = f"""
+WITH {_sql.sheet_cells_cte()}
+SELECT _row, qai_id, date_trunc('month', day)::DATE AS month, count(*) FILTER (WHERE active) AS active_days
+FROM cells GROUP BY ALL
+"""
+
+MONTHLY_ACTIVE_DAYS_SQL = f"""
+WITH {_sql.sheet_cells_cte()}
+SELECT qai_id, {_sql.joining_text_of('joining_date')} AS joining_date, date_trunc('month', day)::DATE AS month,
+       count(*) FILTER (WHERE active) AS active_days, 8 * count(*) FILTER (WHERE active) AS office_hours
+FROM cells GROUP BY _row, qai_id, joining_date, month
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+WITH {_sql.kept_cte(DEFAULT_YEAR)},
+{_sql.sheet_cells_cte()},
+rep AS (
+  SELECT {', '.join(IDENTITY)}, month, {_sql.nz('sum(effective_work_hour)')} AS eff,
+         {_sql.nz('sum(annotation_minutes)')} + {_sql.nz('sum(qa_minutes)')} AS prod,
+         {' + '.join(_sql.nz(f'sum({m})') for m in OTHER_TIME_METRICS)} AS other
+  FROM kept GROUP BY ALL
+),
+act AS (
+  SELECT _row, qai_id, {_sql.joining_text_of('joining_date')} AS jd, date_trunc('month', day)::DATE AS month,
+         count(*) FILTER (WHERE active) AS days
+  FROM cells GROUP BY _row, qai_id, joining_date, month
+),
+rows_ AS (SELECT DISTINCT _row, qai_id, jd FROM act),
+idents AS (SELECT DISTINCT {', '.join(IDENTITY)} FROM rep),
+pairs AS (SELECT i.*, r._row, r.jd FROM idents i LEFT JOIN rows_ r USING (qai_id)),
+pair_months AS (
+  SELECT p.*, rep.month FROM pairs p JOIN rep USING ({', '.join(IDENTITY)})
+  UNION
+  SELECT p.*, a.month FROM pairs p JOIN act a ON a._row = p._row
+),
+filled AS (
+  SELECT pm.qai_id, pm.full_name, pm.jd, pm.resource_type, pm.resource_allocation, pm.month,
+         coalesce(rep.eff, 0.0) AS eff, coalesce(rep.prod, 0.0) AS prod, coalesce(rep.other, 0.0) AS other,
+         CAST(coalesce(a.days, 0) AS DOUBLE) AS days
+  FROM pair_months pm
+  LEFT JOIN rep USING ({', '.join(IDENTITY)}, month)
+  LEFT JOIN act a ON a._row = pm._row AND a.month = pm.month
+)
+SELECT qai_id AS "QAI ID", full_name AS "Full Name", jd AS "Joining Date", resource_type AS "Resource Type",
+       resource_allocation AS "Resource Allocation", strftime(month, '%B - %Y') AS "Month",
+       eff AS "Effective Hours", prod AS "Production Hours", other AS "Other Time Tracking Hours",
+       days AS "Active Days", days * 8 AS "Active Hour"
+FROM filled
+WHERE eff <> 0 OR prod <> 0 OR other <> 0 OR days <> 0
+"""
+
+SUMMARY_CONTROL_TOTALS_SQL = f"""
+WITH s AS ({MONTHLY_SUMMARY_SQL})
+SELECT "Month", count(*) AS rows, sum("Effective Hours") AS total_effective_hours,
+       sum("Production Hours") AS total_production_hours, sum("Other Time Tracking Hours") AS total_other_hours,
+       sum("Active Days") AS total_active_days, sum("Active Hour") AS total_active_hour
+FROM s GROUP BY 1
+"""

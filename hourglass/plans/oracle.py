@@ -1,2 +1,46 @@
-"""Placeholder replaced below."""
-ORACLE_SQL: dict = {}
+"""Reference SQL statements by job name, gathered from the job modules."""
+
+from hourglass.plans import audits, directory, marks, member_analytics, monthly_report
+
+ORACLE_SQL = {
+    "monthly_metric_sums": monthly_report.MONTHLY_METRIC_SUMS_SQL,
+    "monthly_active_days": monthly_report.MONTHLY_ACTIVE_DAYS_SQL,
+    "active_days_custom_statuses": monthly_report.MONTHLY_ACTIVE_DAYS_SQL,
+    "monthly_summary": monthly_report.MONTHLY_SUMMARY_SQL,
+    "summary": monthly_report.MONTHLY_SUMMARY_SQL,
+    "unpivot_summary": monthly_report.MONTHLY_SUMMARY_SQL,
+    "monthly_job": monthly_report.MONTHLY_SUMMARY_SQL,
+    "summary_control_totals": monthly_report.SUMMARY_CONTROL_TOTALS_SQL,
+    "report_quarantine": audits.REPORT_QUARANTINE_SQL,
+    "report_month_labels": audits.REPORT_MONTH_LABELS_SQL,
+    "month_label": audits.REPORT_MONTH_LABELS_SQL,
+    "metric_parse_audit": audits.METRIC_PARSE_AUDIT_SQL,
+    "coerce_numeric": audits.METRIC_PARSE_AUDIT_SQL,
+    "duplicate_log_rows": audits.DUPLICATE_LOG_ROWS_SQL,
+    "identity_variants": audits.IDENTITY_VARIANTS_SQL,
+    "attendance_long": audits.ATTENDANCE_LONG_SQL,
+    "unpivot_attendance": audits.ATTENDANCE_LONG_SQL,
+    "status_vocabulary": audits.STATUS_VOCABULARY_SQL,
+    "monthly_status_counts": audits.MONTHLY_STATUS_COUNTS_SQL,
+    "joining_dates": audits.JOINING_DATES_SQL,
+    "normalize_joining_date": audits.JOINING_DATES_SQL,
+    "duplicate_roster_ids": audits.DUPLICATE_ROSTER_IDS_SQL,
+    "month_over_month_hours": member_analytics.MONTH_OVER_MONTH_HOURS_SQL,
+    "ytd_running_totals": member_analytics.YTD_RUNNING_TOTALS_SQL,
+    "billing_exceeds_effective": member_analytics.BILLING_EXCEEDS_EFFECTIVE_SQL,
+    "hours_reconciliation": member_analytics.HOURS_RECONCILIATION_SQL,
+    "summary_restatements": member_analytics.SUMMARY_RESTATEMENTS_SQL,
+    "top_members_by_effective_hours": member_analytics.TOP_MEMBERS_BY_EFFECTIVE_HOURS_SQL,
+    "resource_type_rollup": member_analytics.RESOURCE_TYPE_ROLLUP_SQL,
+    "project_monthly_hours": member_analytics.PROJECT_MONTHLY_HOURS_SQL,
+    "weekly_effective_hours": member_analytics.WEEKLY_EFFECTIVE_HOURS_SQL,
+    "over_eight_hour_days": member_analytics.OVER_EIGHT_HOUR_DAYS_SQL,
+    "work_month_mismatch": member_analytics.WORK_MONTH_MISMATCH_SQL,
+    "submission_lag_by_month": member_analytics.SUBMISSION_LAG_BY_MONTH_SQL,
+    "late_log_entries": member_analytics.LATE_LOG_ENTRIES_SQL,
+    "report_only_members": member_analytics.REPORT_ONLY_MEMBERS_SQL,
+    "marks_latest_status": marks.MARKS_LATEST_STATUS_SQL,
+    "marks_after_close": marks.MARKS_AFTER_CLOSE_SQL,
+    "member_directory_current": directory.MEMBER_DIRECTORY_CURRENT_SQL,
+    "member_directory_history": directory.MEMBER_DIRECTORY_HISTORY_SQL,
+}

@@ -72,25 +72,35 @@ ACTIVE_DAYS_OUT = T.StructType(
 )
 
 
-def _latest_per_day(key, batches, state):
-    """State per member-month: for each day, the (recorded_at, mark_id, active) of its latest mark."""
-    days = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for day, rec, mid, active in zip(pdf["day"], pdf["rec"], pdf["mark_id"], pdf["active"]):
-            mark = [int(rec), int(mid), bool(active)]
-            old = days.get(day)
-            if old is None or mark[:2] > old[:2]:
-                days[day] = mark
-    state.update((json.dumps(days),))
-    active_days = sum(1 for m in days.values() if m[2])
-    yield pd.DataFrame(
-        {
-            "qai_id": [key[0]],
-            "month": [key[1]],
-            "active_days": [active_days],
-            "office_hours": [active_days * HOURS_PER_DAY],
-        }
-    )
+def latest_per_day_updater(hours_per_day: int = HOURS_PER_DAY):
+    """The state function for ``applyInPandasWithState``, keyed by member and month.
+
+    State holds, per day, the (recorded_at, mark_id, active) of its latest
+    mark; a mark replaces it only when it is later by recorded_at then
+    mark_id, so redelivered copies change nothing.  The function is built
+    here (not at module level) so it ships to Python workers by value.
+    """
+
+    def update(key, batches, state):
+        days = json.loads(state.get[0]) if state.exists else {}
+        for pdf in batches:
+            for day, rec, mid, active in zip(pdf["day"], pdf["rec"], pdf["mark_id"], pdf["active"]):
+                mark = [int(rec), int(mid), bool(active)]
+                old = days.get(day)
+                if old is None or mark[:2] > old[:2]:
+                    days[day] = mark
+        state.update((json.dumps(days),))
+        active_days = sum(1 for m in days.values() if m[2])
+        yield pd.DataFrame(
+            {
+                "qai_id": [key[0]],
+                "month": [key[1]],
+                "active_days": [active_days],
+                "office_hours": [active_days * hours_per_day],
+            }
+        )
+
+    return update
 
 
 def stream_active_days(
@@ -117,7 +127,7 @@ def stream_active_days(
         is_active_mark("status").alias("active"),
     )
     counts = keyed.groupBy("qai_id", "month").applyInPandasWithState(
-        _latest_per_day, ACTIVE_DAYS_OUT, MONTH_STATE, "Update", GroupStateTimeout.NoTimeout
+        latest_per_day_updater(), ACTIVE_DAYS_OUT, MONTH_STATE, "Update", GroupStateTimeout.NoTimeout
     )
     query = (
         counts.writeStream.outputMode("update")
