@@ -90,10 +90,10 @@ def off_periods(changes: DataFrame) -> DataFrame:
     recreates = s.filter(~F.col("existed_before") & F.col("exists")).select(
         "qai_id", F.col("changed_at").alias("recreated_at")
     )
-    ends = (
-        deletes.join(recreates, "qai_id", "left")
-        .filter(F.col("recreated_at").isNull() | (F.col("recreated_at") > F.col("deleted_at")))
+    later = recreates.withColumnRenamed("qai_id", "_id")
+    cond = (F.col("qai_id") == F.col("_id")) & (F.col("recreated_at") > F.col("deleted_at"))
+    return (
+        deletes.join(later, cond, "left")
         .groupBy("qai_id", "deleted_at")
         .agg(F.min("recreated_at").alias("recreated_at"))
     )
-    return ends

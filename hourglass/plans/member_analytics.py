@@ -298,6 +298,40 @@ def attendance_only_members(spark: SparkSession, tables_dir: str, year: int = DE
     return per_id.join(log_ids, "qai_id", "left_anti")
 
 
+def attendance_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member: distinct active days and the longest run of consecutive active calendar days.
+
+    Gaps and islands: within a member, ``day - row_number`` is constant along
+    a run of consecutive days.  A window partition holds one member's active
+    days, at most one per calendar day.
+    """
+    sheet, layout = _sheet(spark, tables_dir)
+    days = member_active_days(sheet, layout)
+    w = Window.partitionBy("qai_id").orderBy("day")
+    runs = (
+        days.withColumn("_island", F.date_sub("day", F.row_number().over(w)))
+        .groupBy("qai_id", "_island")
+        .agg(F.count(F.lit(1)).alias("_len"), F.min("day").alias("_start"))
+    )
+    best = runs.groupBy("qai_id").agg(
+        F.sum("_len").alias("active_days"),
+        F.max(F.struct("_len", F.negative(F.datediff("_start", F.lit("1970-01-01"))).alias("_neg_start"))).alias("_best"),
+    )
+    longest = best.select(
+        "qai_id",
+        F.col("active_days").cast("long"),
+        F.col("_best._len").cast("long").alias("longest_streak"),
+        F.date_add(F.lit("1970-01-01").cast("date"), -F.col("_best._neg_start")).alias("streak_start"),
+    )
+    everyone = _sheet_ids(sheet)
+    return everyone.join(longest, "qai_id", "left").select(
+        "qai_id",
+        F.coalesce("active_days", F.lit(0)).cast("long").alias("active_days"),
+        F.coalesce("longest_streak", F.lit(0)).cast("long").alias("longest_streak"),
+        "streak_start",
+    )
+
+
 def _sheet_months(layout: SheetLayout, year: int | None = None) -> list:
     return [m for m in layout.months if year is None or m.year == year]
 
