@@ -49,8 +49,9 @@ def _numeric_value(t: Column) -> Column:
     """
     plain = (t != F.lit("")) & (F.translate(t, _NUMBER_CHARS, "") == F.lit(""))
     infinity = F.lower(t).isin(list(INFINITY_WORDS))
-    value = t.try_cast("double")
-    return F.when(plain, value).when(infinity, value)
+    # One guarded branch: the cast (whose failures are costly exceptions)
+    # runs only on text that is almost surely a number.
+    return F.when(plain | infinity, t.try_cast("double"))
 
 
 def is_numeric_text(c: Column | str, trimmed: bool = False) -> Column:

@@ -19,9 +19,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Cleaning all 16 metrics in one stage generates large methods; the JIT
+    # does not compile methods over 8000 bytes of bytecode, so such stages
+    # run faster as expression-level code than as one whole-stage method.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the recommended SQL settings to a session (all are runtime settings)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables this library writes; set from the session when unset locally."""
     sc = spark.sparkContext
