@@ -354,3 +354,16 @@ SELECT {_sql.utrim('qai_id')} AS qai_id, count(*) AS sheet_rows,
 FROM attendance_sheet WHERE {_sql.utrim('qai_id')} <> ''
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+KEY_SPELLING_VARIANTS_SQL = f"""
+WITH ids AS (
+  SELECT 'time_log' AS source, qai_id AS raw_id, count(*) AS rows FROM time_log GROUP BY qai_id
+  UNION ALL
+  SELECT 'attendance_sheet', qai_id, count(*) FROM attendance_sheet GROUP BY qai_id
+),
+t AS (SELECT *, {_sql.utrim('raw_id')} AS trimmed_id FROM ids WHERE {_sql.utrim('raw_id')} <> ''),
+sp AS (SELECT lower(trimmed_id) AS f, count(DISTINCT trimmed_id) AS n FROM t GROUP BY 1)
+SELECT source, raw_id, trimmed_id, raw_id <> trimmed_id AS padded, sp.n > 1 AS case_twin, rows
+FROM t JOIN sp ON lower(t.trimmed_id) = sp.f
+WHERE raw_id <> trimmed_id OR sp.n > 1
+"""

@@ -162,3 +162,48 @@ SELECT qai_id, full_name, resource_type, resource_allocation, joining_date,
        changed_at AS valid_from, next_at AS valid_to, next_at IS NULL AS is_current
 FROM steps WHERE exists_
 """
+
+_BEFORE = """
+st2 AS (SELECT *, coalesce(lag(exists_) OVER (PARTITION BY qai_id ORDER BY changed_at), false) AS before_ FROM steps)"""
+
+SUMMARY_WITH_DIRECTORY_ASOF_SQL = f"""
+WITH {_sql.kept_cte(DEFAULT_YEAR)}, {_STEPS},
+hist AS (SELECT qai_id AS hid, full_name AS dir_name, resource_type AS dir_type, resource_allocation AS dir_allocation,
+                changed_at AS valid_from, next_at AS valid_to FROM steps WHERE exists_),
+monthly AS (SELECT {', '.join(IDENTITY)}, month, {_sql.nz('sum(effective_work_hour)')} AS effective_hours
+            FROM kept GROUP BY ALL)
+SELECT m.qai_id, m.full_name, m.resource_type, m.resource_allocation, m.month, m.effective_hours,
+       h.dir_name, h.dir_type, h.dir_allocation,
+       coalesce({_sql.utrim('h.dir_type')} = m.resource_type AND h.dir_type IS NOT NULL, false) AS type_matches
+FROM monthly m LEFT JOIN hist h
+  ON h.hid = m.qai_id AND h.valid_from < CAST(m.month + INTERVAL 1 MONTH AS TIMESTAMP)
+ AND (h.valid_to IS NULL OR h.valid_to >= CAST(m.month + INTERVAL 1 MONTH AS TIMESTAMP))
+"""
+
+DIRECTORY_HEADCOUNT_MOVEMENT_SQL = f"""
+WITH {_STEPS}, {_BEFORE},
+span AS (SELECT date_trunc('month', min(changed_at))::DATE AS lo, date_trunc('month', max(changed_at))::DATE AS hi
+         FROM member_changes),
+months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM span),
+moves AS (SELECT date_trunc('month', changed_at)::DATE AS month,
+                 count(*) FILTER (WHERE NOT before_ AND exists_) AS j, count(*) FILTER (WHERE before_ AND NOT exists_) AS l
+          FROM st2 GROUP BY 1),
+hc AS (SELECT m.month, count(DISTINCT s.qai_id) AS n FROM months m JOIN steps s
+         ON s.exists_ AND s.changed_at < CAST(m.month + INTERVAL 1 MONTH AS TIMESTAMP)
+        AND (s.next_at IS NULL OR s.next_at >= CAST(m.month + INTERVAL 1 MONTH AS TIMESTAMP))
+       GROUP BY 1)
+SELECT month, coalesce(j, 0) AS joiners, coalesce(l, 0) AS leavers, coalesce(n, 0) AS headcount
+FROM months LEFT JOIN moves USING (month) LEFT JOIN hc USING (month)
+"""
+
+LOGS_AFTER_OFFBOARDING_SQL = f"""
+WITH {_sql.kept_cte(None)}, {_STEPS}, {_BEFORE},
+dels AS (SELECT qai_id, changed_at AS deleted_at FROM st2 WHERE before_ AND NOT exists_),
+recs AS (SELECT qai_id, changed_at AS rec FROM st2 WHERE NOT before_ AND exists_),
+off AS (SELECT d.qai_id, d.deleted_at, min(r.rec) AS rec FROM dels d
+        LEFT JOIN recs r ON r.qai_id = d.qai_id AND r.rec > d.deleted_at GROUP BY 1, 2)
+SELECT k.qai_id, k.work_day, o.deleted_at, k.effective_work_hour AS effective_hours
+FROM kept k JOIN off o ON o.qai_id = k.qai_id AND CAST(k.work_day AS TIMESTAMP) >= o.deleted_at
+ AND (o.rec IS NULL OR CAST(k.work_day AS TIMESTAMP) < o.rec)
+WHERE k.work_day IS NOT NULL
+"""

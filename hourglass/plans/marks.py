@@ -64,3 +64,13 @@ SELECT mark_id, qai_id, mark_date, status, recorded_at,
        CAST(floor(epoch_us(recorded_at - due) / 86400000000.0) AS BIGINT) AS days_late
 FROM r WHERE recorded_at >= due
 """
+
+SHEET_VS_MARKS_AGREEMENT_SQL = f"""
+WITH {_sql.sheet_cells_cte()},
+sheet AS (SELECT qai_id, day, max(CAST(active AS INTEGER)) AS s FROM cells GROUP BY ALL),
+latest AS (SELECT qai_id, mark_date AS day, CAST(active AS INTEGER) AS m FROM ({MARKS_LATEST_STATUS_SQL})),
+j AS (SELECT qai_id, day,
+        CASE WHEN s = 1 AND m = 0 THEN 'sheet_only' WHEN s = 0 AND m = 1 THEN 'marks_only' END AS kind
+      FROM sheet JOIN latest USING (qai_id, day))
+SELECT * FROM j WHERE kind IS NOT NULL
+"""

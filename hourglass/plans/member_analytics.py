@@ -600,3 +600,91 @@ FROM kept
 WHERE qai_id NOT IN (SELECT {_sql.utrim('qai_id')} FROM attendance_sheet)
 GROUP BY ALL
 """
+
+_CELLS = _sql.sheet_cells_cte()
+
+ATTENDANCE_ONLY_MEMBERS_SQL = f"""
+WITH {_KEPT}, {_CELLS}
+SELECT qai_id, count(DISTINCT _row) AS sheet_rows, count(*) FILTER (WHERE active) AS active_days
+FROM cells WHERE qai_id NOT IN (SELECT qai_id FROM kept) GROUP BY qai_id
+"""
+
+MONTHLY_HEADCOUNT_SQL = f"""
+WITH {_KEPT}, {_CELLS},
+sheet_m AS (SELECT DISTINCT qai_id, date_trunc('month', day)::DATE AS month FROM cells WHERE active),
+log_m AS (SELECT DISTINCT qai_id, month FROM kept),
+months AS (SELECT DISTINCT date_trunc('month', day)::DATE AS month FROM cells UNION SELECT month FROM log_m),
+sc AS (SELECT month, count(*) AS n FROM sheet_m GROUP BY month),
+lc AS (SELECT month, count(*) AS n FROM log_m GROUP BY month),
+bc AS (SELECT month, count(*) AS n FROM sheet_m JOIN log_m USING (qai_id, month) GROUP BY month)
+SELECT month, coalesce(sc.n, 0) AS sheet_members, coalesce(lc.n, 0) AS log_members, coalesce(bc.n, 0) AS both_members
+FROM months LEFT JOIN sc USING (month) LEFT JOIN lc USING (month) LEFT JOIN bc USING (month)
+"""
+
+_ACTIVE_DAYS_OF_YEAR = f"""
+days AS (SELECT qai_id, date_trunc('month', day)::DATE AS month, count(DISTINCT day) AS active_days
+         FROM cells WHERE active AND year(day) = {DEFAULT_YEAR} GROUP BY ALL)"""
+
+UTILIZATION_RATIO_SQL = f"""
+WITH {_KEPT}, {_CELLS}, {_ACTIVE_DAYS_OF_YEAR},
+hours AS (SELECT qai_id, month, {_sql.nz('sum(effective_work_hour)')} AS effective_hours FROM kept GROUP BY ALL),
+j AS (SELECT qai_id, month, coalesce(h.effective_hours, 0.0) AS effective_hours, coalesce(d.active_days, 0) AS active_days
+      FROM hours h FULL JOIN days d USING (qai_id, month))
+SELECT qai_id, month, effective_hours, active_days, 8 * active_days AS office_hours,
+       CASE WHEN active_days <> 0 THEN effective_hours / (8 * active_days) END AS utilization
+FROM j
+"""
+
+TEAM_MONTHLY_HOURS_SQL = f"""
+WITH {_KEPT},
+teams AS (SELECT DISTINCT {_sql.utrim('qai_id')} AS qai_id, {_sql.utrim('team')} AS team
+          FROM attendance_sheet WHERE {_sql.utrim('qai_id')} <> ''),
+hours AS (SELECT qai_id, month, {_sql.nz('sum(effective_work_hour)')} AS h FROM kept GROUP BY ALL)
+SELECT t.team, h.month, count(DISTINCT h.qai_id) AS members, {_sql.nz('sum(h.h)')} AS effective_hours
+FROM hours h LEFT JOIN teams t USING (qai_id) GROUP BY ALL
+"""
+
+MISSING_TIMESHEETS_SQL = f"""
+WITH {_KEPT}, {_CELLS}, {_ACTIVE_DAYS_OF_YEAR}
+SELECT d.qai_id, d.month, d.active_days FROM days d
+WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.qai_id = d.qai_id AND k.month = d.month)
+"""
+
+MEMBER_ACTIVITY_SPAN_SQL = f"""
+WITH {_sql.kept_cte(None)}, {_CELLS},
+act AS (SELECT qai_id, min(day) AS f, max(day) AS l FROM cells WHERE active GROUP BY qai_id),
+jd AS (SELECT {_sql.utrim('qai_id')} AS qai_id, min({_sql.joining_date_of('joining_date')}) AS j
+       FROM attendance_sheet WHERE {_sql.utrim('qai_id')} <> '' GROUP BY 1),
+lg AS (SELECT qai_id, min(month) AS fm, max(month) AS lm FROM kept GROUP BY qai_id),
+ids AS (SELECT qai_id FROM jd UNION SELECT qai_id FROM lg)
+SELECT ids.qai_id, act.f AS first_active_day, act.l AS last_active_day, lg.fm AS first_log_month,
+       lg.lm AS last_log_month, jd.j AS joining_date, coalesce(act.f < jd.j, false) AS active_before_joining
+FROM ids LEFT JOIN act USING (qai_id) LEFT JOIN lg USING (qai_id) LEFT JOIN jd USING (qai_id)
+"""
+
+ATTENDANCE_LOG_MISMATCH_DAYS_SQL = f"""
+WITH {_KEPT}, {_CELLS},
+ids AS (SELECT DISTINCT qai_id FROM cells INTERSECT SELECT DISTINCT qai_id FROM kept),
+sheet_days AS (SELECT DISTINCT day FROM cells WHERE year(day) = {DEFAULT_YEAR}),
+active AS (SELECT DISTINCT qai_id, day FROM cells
+           WHERE active AND year(day) = {DEFAULT_YEAR} AND qai_id IN (SELECT qai_id FROM ids)),
+logged AS (SELECT qai_id, work_day AS day, {_sql.nz('sum(effective_work_hour)')} AS logged_hours FROM kept
+           WHERE work_day IN (SELECT day FROM sheet_days) AND qai_id IN (SELECT qai_id FROM ids) GROUP BY ALL)
+SELECT qai_id, day, 'logged_not_present' AS kind, logged_hours FROM logged l
+WHERE logged_hours > 0 AND NOT EXISTS (SELECT 1 FROM active a WHERE a.qai_id = l.qai_id AND a.day = l.day)
+UNION ALL
+SELECT qai_id, day, 'present_not_logged' AS kind, 0.0 AS logged_hours FROM active a
+WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.qai_id = a.qai_id AND l.day = a.day)
+"""
+
+ATTENDANCE_STREAKS_SQL = f"""
+WITH {_CELLS},
+d AS (SELECT DISTINCT qai_id, day FROM cells WHERE active),
+g AS (SELECT qai_id, day, day - CAST(row_number() OVER (PARTITION BY qai_id ORDER BY day) AS INTEGER) AS isl FROM d),
+r AS (SELECT qai_id, isl, count(*) AS len, min(day) AS st FROM g GROUP BY qai_id, isl),
+b AS (SELECT qai_id, len, st, sum(len) OVER (PARTITION BY qai_id) AS ad,
+             row_number() OVER (PARTITION BY qai_id ORDER BY len DESC, st) AS rn FROM r),
+ids AS (SELECT DISTINCT qai_id FROM cells)
+SELECT ids.qai_id, coalesce(b.ad, 0) AS active_days, coalesce(b.len, 0) AS longest_streak, b.st AS streak_start
+FROM ids LEFT JOIN (SELECT * FROM b WHERE rn = 1) b USING (qai_id)
+"""

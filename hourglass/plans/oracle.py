@@ -43,4 +43,17 @@ ORACLE_SQL = {
     "marks_after_close": marks.MARKS_AFTER_CLOSE_SQL,
     "member_directory_current": directory.MEMBER_DIRECTORY_CURRENT_SQL,
     "member_directory_history": directory.MEMBER_DIRECTORY_HISTORY_SQL,
+    "summary_with_directory_asof": directory.SUMMARY_WITH_DIRECTORY_ASOF_SQL,
+    "directory_headcount_movement": directory.DIRECTORY_HEADCOUNT_MOVEMENT_SQL,
+    "logs_after_offboarding": directory.LOGS_AFTER_OFFBOARDING_SQL,
+    "sheet_vs_marks_agreement": marks.SHEET_VS_MARKS_AGREEMENT_SQL,
+    "key_spelling_variants": audits.KEY_SPELLING_VARIANTS_SQL,
+    "attendance_only_members": member_analytics.ATTENDANCE_ONLY_MEMBERS_SQL,
+    "monthly_headcount": member_analytics.MONTHLY_HEADCOUNT_SQL,
+    "utilization_ratio": member_analytics.UTILIZATION_RATIO_SQL,
+    "team_monthly_hours": member_analytics.TEAM_MONTHLY_HOURS_SQL,
+    "missing_timesheets": member_analytics.MISSING_TIMESHEETS_SQL,
+    "member_activity_span": member_analytics.MEMBER_ACTIVITY_SPAN_SQL,
+    "attendance_log_mismatch_days": member_analytics.ATTENDANCE_LOG_MISMATCH_DAYS_SQL,
+    "attendance_streaks": member_analytics.ATTENDANCE_STREAKS_SQL,
 }
