@@ -97,3 +97,43 @@ def off_periods(changes: DataFrame) -> DataFrame:
         .groupBy("qai_id", "deleted_at")
         .agg(F.min("recreated_at").alias("recreated_at"))
     )
+
+
+def merge_changes(spark, new_changes: DataFrame, change_log: str, directory_table: str) -> DataFrame:
+    """Merge a batch of change records into the directory table keyed by qai_id.
+
+    New records are appended to the change log unless their change_id is
+    already there, so applying a batch again has no effect.  Only members
+    touched by the batch are refolded from their full change history (late,
+    out-of-order records included); deleted members drop out of the table,
+    other members' rows are kept as they are.  The new directory is
+    checkpointed to the shared work folder before it replaces the old one.
+    """
+    from pyspark.errors import AnalysisException
+
+    from hourglass.session import work_root
+
+    work_root(spark)
+    columns = ["change_id", "qai_id", *ATTRIBUTES, "op", "changed_at"]
+    batch = new_changes.select(*columns).dropDuplicates(["change_id"])
+    try:
+        logged = spark.read.parquet(change_log)
+        fresh = batch.join(logged.select("change_id"), "change_id", "left_anti")
+    except AnalysisException:
+        logged, fresh = None, batch
+    fresh = fresh.checkpoint()
+    fresh.write.mode("append").parquet(change_log)
+    touched = fresh.select(clean_text("qai_id").alias("_tid")).distinct()
+    history_of_touched = spark.read.parquet(change_log).join(
+        touched, clean_text(F.col("qai_id")) == F.col("_tid"), "left_semi"
+    )
+    refolded = current(history_of_touched)
+    try:
+        old = spark.read.parquet(directory_table)
+        untouched = old.join(touched, old["qai_id"] == F.col("_tid"), "left_anti")
+        merged = untouched.unionByName(refolded)
+    except AnalysisException:
+        merged = refolded
+    merged = merged.checkpoint()
+    merged.write.mode("overwrite").parquet(directory_table)
+    return spark.read.parquet(directory_table)

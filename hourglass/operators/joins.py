@@ -1,0 +1,21 @@
+"""Joins against a side that is usually small, with its size checked first."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a side counts as small enough to copy to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: Column | str | list, how: str = "inner",
+                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when a count proves it fits.
+
+    Beyond the limit the join is a shuffle join; adaptive execution then
+    splits any partition a hot key makes oversized.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.dates import midnight_utc
 from hourglass.functions.text import clean_text
 from hourglass.operators import directory as d
+from hourglass.operators.joins import join_checked
 from hourglass.operators.timelog import kept_rows, monthly_metric_sums
 from hourglass.schema import DEFAULT_YEAR, IDENTITY
 from hourglass.sources import tables
@@ -112,9 +113,9 @@ def directory_headcount_movement(spark: SparkSession, tables_dir: str) -> DataFr
 def logs_after_offboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept log entries (any year) whose work day falls while the member was deleted.
 
-    The off-periods side is small, but the log side may put a third of its
-    rows on one member; the sort-merge join relies on adaptive skew-join
-    splitting for that hot key instead of a broadcast of unchecked size.
+    The off-periods side (one row per delete) is broadcast once a count
+    shows it is small; otherwise the shuffle join relies on adaptive
+    skew-join splitting for a member that holds much of the log.
     """
     kept = kept_rows(tables.time_log(spark, tables_dir), None).filter(F.col("work_day").isNotNull())
     off = d.off_periods(tables.member_changes(spark, tables_dir)).withColumnRenamed("qai_id", "_id")
@@ -124,7 +125,7 @@ def logs_after_offboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (at >= F.col("deleted_at"))
         & (F.col("recreated_at").isNull() | (at < F.col("recreated_at")))
     )
-    return kept.join(off, cond, "inner").select(
+    return join_checked(kept, off, cond, "inner").select(
         "qai_id", "work_day", "deleted_at", F.col("effective_work_hour").alias("effective_hours")
     )
 

@@ -229,6 +229,35 @@ __all__ = [
 ]
 
 
+def kept_log_rows(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The log rows the run keeps for the year: projected, trimmed, typed (repeats kept)."""
+    return _kept(spark, tables_dir, year)
+
+
+def month_axis(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The months of the published outputs in calendar order, with where each comes from.
+
+    Report months are those with kept log rows in the year; attendance
+    months are those with sheet day columns, of any year.
+    """
+    sheet = tables.attendance_sheet(spark, tables_dir)
+    layout = SheetLayout.of(sheet)
+    logged = _kept(spark, tables_dir, year).select("month").distinct().withColumn("_r", F.lit(True))
+    on_sheet = sheet.agg(F.count(F.lit(1)).alias("_n")).select(
+        F.explode(F.array(*[F.lit(m) for m in layout.months]).cast("array<date>")).alias("month")
+    ).withColumn("_a", F.lit(True))
+    return (
+        logged.join(on_sheet, "month", "full")
+        .select(
+            "month",
+            month_label("month").alias("label"),
+            F.coalesce("_r", F.lit(False)).alias("report_month"),
+            F.coalesce("_a", F.lit(False)).alias("attendance_month"),
+        )
+        .orderBy("month")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 from hourglass.functions import sql as _sql

@@ -10,6 +10,14 @@ ORACLE_SQL = {
     "summary": monthly_report.MONTHLY_SUMMARY_SQL,
     "unpivot_summary": monthly_report.MONTHLY_SUMMARY_SQL,
     "monthly_job": monthly_report.MONTHLY_SUMMARY_SQL,
+    "overwrite_sink": monthly_report.MONTHLY_SUMMARY_SQL,
+    "production_hours": monthly_report.MONTHLY_SUMMARY_SQL,
+    "other_hours": monthly_report.MONTHLY_SUMMARY_SQL,
+    "drop_zero_rows": monthly_report.MONTHLY_SUMMARY_SQL,
+    "summary_schema": monthly_report.MONTHLY_SUMMARY_SQL,
+    "sort_summary": monthly_report.MONTHLY_SUMMARY_SQL,
+    "office_hours": monthly_report.MONTHLY_ACTIVE_DAYS_SQL,
+    "presence_flag": audits.ATTENDANCE_LONG_SQL,
     "summary_control_totals": monthly_report.SUMMARY_CONTROL_TOTALS_SQL,
     "report_quarantine": audits.REPORT_QUARANTINE_SQL,
     "report_month_labels": audits.REPORT_MONTH_LABELS_SQL,

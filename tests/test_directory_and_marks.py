@@ -75,3 +75,16 @@ def test_latest_mark_wins_and_copies_count_once(spark):
     )
     got = {r.mark_date.day: (r.mark_id, r.active, r.marks) for r in latest_marks(marks).collect()}
     assert got == {5: (2, False, 2), 6: (4, False, 2)}
+
+
+def test_merge_changes_in_batches_equals_full_fold(spark, tmp_path):
+    log_path, table = str(tmp_path / "changes"), str(tmp_path / "directory")
+    first, second = CHANGES[:4], CHANGES[4:]
+    d.merge_changes(spark, _changes(spark, first), log_path, table)
+    d.merge_changes(spark, _changes(spark, second), log_path, table)
+    again = d.merge_changes(spark, _changes(spark, CHANGES), log_path, table)
+    expected = d.current(_changes(spark, CHANGES))
+    assert sorted(map(tuple, again.select(*expected.columns).collect()), key=repr) == sorted(
+        map(tuple, expected.collect()), key=repr
+    )
+    assert spark.read.parquet(log_path).count() == len(CHANGES)
