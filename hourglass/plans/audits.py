@@ -31,8 +31,11 @@ def report_quarantine(spark: SparkSession, tables_dir: str, year: int = DEFAULT_
     return quarantine(tables.time_log(spark, tables_dir), year)
 
 
-def write_quarantine(spark: SparkSession, tables_dir: str, target: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def write_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Write the quarantined rows to their own table (partitioned by reason) and return it."""
+    from hourglass.session import fresh_path
+
+    target = target or fresh_path(spark, "report_quarantine")
     report_quarantine(spark, tables_dir, year).write.mode("overwrite").partitionBy("reason").parquet(target)
     return spark.read.parquet(target).select(*LOG_COLUMNS, "reason")
 

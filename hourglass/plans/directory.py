@@ -19,6 +19,16 @@ def member_directory_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.current(tables.member_changes(spark, tables_dir))
 
 
+def member_directory_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the change records into a directory table keyed by qai_id and return the table."""
+    from hourglass.session import fresh_path
+
+    target = target or fresh_path(spark, "member_directory")
+    return d.merge_changes(spark, tables.member_changes(spark, tables_dir), target + "_changes", target).select(
+        "qai_id", *d.ATTRIBUTES, "updated_at"
+    )
+
+
 def member_directory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The directory with validity intervals, one row per state a member was in."""
     return d.history(tables.member_changes(spark, tables_dir))
