@@ -69,6 +69,8 @@ def member_hours_forecast(spark: SparkSession, tables_dir: str, year: int = DEFA
     feats = _features(F.col("h"), F.col("t"))
     x = [F.lit(1.0), *feats]
     y = F.element_at(F.col("h"), F.col("t"))
+    # Months logged as infinite hours carry no usable signal for the fit.
+    backtest = backtest.filter(_finite(y) & _finite(feats[2]))
     sums = backtest.select(
         *[(x[i] * x[j]).alias(f"xx{i}{j}") for i in range(4) for j in range(4)],
         *[(x[i] * y).alias(f"xy{i}") for i in range(4)],
@@ -76,12 +78,21 @@ def member_hours_forecast(spark: SparkSession, tables_dir: str, year: int = DEFA
     row = sums.collect()[0]
     xtx = np.array([[row[f"xx{i}{j}"] or 0.0 for j in range(4)] for i in range(4)])
     xty = np.array([row[f"xy{i}"] or 0.0 for i in range(4)])
-    weights = np.linalg.lstsq(xtx + 1e-6 * np.eye(4), xty, rcond=None)[0] if xtx.any() else np.array([0, 1, 0, 0.0])
+    if np.isfinite(xtx).all() and np.isfinite(xty).all() and xtx.any():
+        weights = np.linalg.lstsq(xtx + 1e-6 * np.eye(4), xty, rcond=None)[0]
+    else:
+        weights = np.array([0.0, 1.0, 0.0, 0.0])
     dec = _features(F.col("h"), F.lit(12))
     pred = F.lit(float(weights[0]))
     for w, f in zip(weights[1:], dec):
         pred = pred + F.lit(float(w)) * f
-    return vectors.select("qai_id", F.greatest(pred, F.lit(0.0)).alias("predicted_hours"))
+    # A member whose history holds an infinite month keeps the last month's figure.
+    pred = F.when(_finite(pred), F.greatest(pred, F.lit(0.0))).otherwise(dec[0])
+    return vectors.select("qai_id", pred.alias("predicted_hours"))
+
+
+def _finite(c):
+    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
 # ---------------------------------------------------------------- outliers
