@@ -370,3 +370,39 @@ SELECT source, raw_id, trimmed_id, raw_id <> trimmed_id AS padded, sp.n > 1 AS c
 FROM t JOIN sp ON lower(t.trimmed_id) = sp.f
 WHERE raw_id <> trimmed_id OR sp.n > 1
 """
+
+_DAY_HEADER = "'^d_[0-9]{4}_[0-9]{2}_[0-9]{2}(_.*)?$'"
+
+DATE_HEADER_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT column_name AS header, CAST(ordinal_position AS BIGINT) AS position,
+         CASE WHEN regexp_full_match(column_name, {_DAY_HEADER})
+              THEN CAST(try_strptime(substr(column_name, 3, 10), '%Y_%m_%d') AS DATE) END AS day
+  FROM information_schema.columns WHERE table_name = 'attendance_sheet'
+)
+SELECT header, position, day, date_trunc('month', day)::DATE AS month,
+       coalesce(day IS NOT NULL AND count(*) OVER (PARTITION BY day) > 1, false) AS repeated
+FROM c
+"""
+
+INPUT_CHECKS_SQL = f"""
+WITH {_sql.reason_cte(DEFAULT_YEAR)},
+cols AS (SELECT table_name, column_name FROM information_schema.columns),
+sheet_missing AS (
+  SELECT count(*) AS v FROM (VALUES ('qai_id'), ('joining_date')) AS r(c)
+  WHERE c NOT IN (SELECT column_name FROM cols WHERE table_name = 'attendance_sheet')),
+log_missing AS (
+  SELECT count(*) AS v FROM (VALUES {', '.join(f"('{c}')" for c in LOG_REQUIRED)}) AS r(c)
+  WHERE c NOT IN (SELECT column_name FROM cols WHERE table_name = 'time_log')),
+day_cols AS (
+  SELECT count(*) AS v FROM cols WHERE table_name = 'attendance_sheet'
+    AND regexp_full_match(column_name, {_DAY_HEADER})
+    AND try_strptime(substr(column_name, 3, 10), '%Y_%m_%d') IS NOT NULL),
+counted AS (SELECT count(*) AS v FROM attendance_sheet WHERE {_sql.utrim('qai_id')} <> ''),
+kept_n AS (SELECT count(*) AS v FROM reasoned WHERE reason IS NULL)
+SELECT 'sheet_missing_columns' AS "check", v AS value, v = 0 AS passed FROM sheet_missing
+UNION ALL SELECT 'log_missing_columns', v, v = 0 FROM log_missing
+UNION ALL SELECT 'sheet_date_columns', v, v >= 1 FROM day_cols
+UNION ALL SELECT 'sheet_counted_rows', v, v >= 1 FROM counted
+UNION ALL SELECT 'log_rows_in_year', v, v >= 1 FROM kept_n
+"""

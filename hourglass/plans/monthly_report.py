@@ -328,3 +328,34 @@ SELECT "Month", count(*) AS rows, sum("Effective Hours") AS total_effective_hour
        sum("Active Days") AS total_active_days, sum("Active Hour") AS total_active_hour
 FROM s GROUP BY 1
 """
+
+KEPT_LOG_ROWS_SQL = f"""
+WITH {_sql.kept_cte(DEFAULT_YEAR)}
+SELECT * FROM kept
+"""
+
+CLEAN_LOG_TABLE_SQL = f"""
+WITH {_sql.kept_cte(None)}
+SELECT * FROM kept
+"""
+
+REPORT_ROW_AUDIT_SQL = f"""
+WITH {_sql.reason_cte(DEFAULT_YEAR)},
+monthly AS ({MONTHLY_METRIC_SUMS_SQL}),
+summary AS ({MONTHLY_SUMMARY_SQL}),
+idents AS (SELECT DISTINCT {', '.join(IDENTITY)} FROM monthly),
+sheet_ids AS (SELECT {_sql.utrim('qai_id')} AS qai_id FROM attendance_sheet WHERE {_sql.utrim('qai_id')} <> ''),
+per_id AS (SELECT qai_id, count(*) AS n FROM sheet_ids GROUP BY qai_id)
+SELECT 'log_read' AS stage, count(*) AS rows FROM reasoned
+UNION ALL SELECT 'log_blank_key', count(*) FILTER (WHERE reason = 'blank_key') FROM reasoned
+UNION ALL SELECT 'log_bad_month', count(*) FILTER (WHERE reason = 'bad_month') FROM reasoned
+UNION ALL SELECT 'log_other_year', count(*) FILTER (WHERE reason = 'other_year') FROM reasoned
+UNION ALL SELECT 'log_kept', count(*) FILTER (WHERE reason IS NULL) FROM reasoned
+UNION ALL SELECT 'identity_months', count(*) FROM monthly
+UNION ALL SELECT 'report_metric_rows', count(*) FROM idents
+UNION ALL SELECT 'sheet_read', count(*) FROM attendance_sheet
+UNION ALL SELECT 'sheet_blank_id', count(*) FILTER (WHERE {_sql.utrim('qai_id')} = '') FROM attendance_sheet
+UNION ALL SELECT 'activity_rows', count(*) FROM sheet_ids
+UNION ALL SELECT 'breakdown_rows', sum(coalesce(p.n, 1)) FROM idents i LEFT JOIN per_id p USING (qai_id)
+UNION ALL SELECT 'summary_rows', count(*) FROM summary
+"""

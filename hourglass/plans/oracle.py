@@ -64,4 +64,17 @@ ORACLE_SQL = {
     "member_activity_span": member_analytics.MEMBER_ACTIVITY_SPAN_SQL,
     "attendance_log_mismatch_days": member_analytics.ATTENDANCE_LOG_MISMATCH_DAYS_SQL,
     "attendance_streaks": member_analytics.ATTENDANCE_STREAKS_SQL,
+    "date_header_audit": audits.DATE_HEADER_AUDIT_SQL,
+    "select_date_columns": audits.DATE_HEADER_AUDIT_SQL,
+    "input_checks": audits.INPUT_CHECKS_SQL,
+    "table_contract": audits.INPUT_CHECKS_SQL,
+    "report_row_audit": monthly_report.REPORT_ROW_AUDIT_SQL,
+    "row_audit": monthly_report.REPORT_ROW_AUDIT_SQL,
+    "kept_log_rows": monthly_report.KEPT_LOG_ROWS_SQL,
+    "project_report": monthly_report.KEPT_LOG_ROWS_SQL,
+    "strip_keys": monthly_report.KEPT_LOG_ROWS_SQL,
+    "drop_blank_keys": monthly_report.KEPT_LOG_ROWS_SQL,
+    "drop_invalid_months": monthly_report.KEPT_LOG_ROWS_SQL,
+    "filter_year": monthly_report.KEPT_LOG_ROWS_SQL,
+    "clean_log_table": monthly_report.CLEAN_LOG_TABLE_SQL,
 }
