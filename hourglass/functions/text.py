@@ -62,9 +62,20 @@ def is_numeric_text(c: Column | str, trimmed: bool = False) -> Column:
 def to_metric(c: Column | str, trimmed: bool = False) -> Column:
     """Parse a metric cell: its number when it is one, else 0.0 (never null).
 
-    Pass ``trimmed=True`` when ``c`` is already a trimmed column.
+    Most cells are either blank or a bare number; those are decided on the
+    raw text, and only the rest pay for Unicode trimming.  Pass
+    ``trimmed=True`` when ``c`` is already a trimmed column.
     """
-    return F.coalesce(_numeric_value(col_of(c) if trimmed else clean_text(c)), F.lit(0.0))
+    if trimmed:
+        return F.coalesce(_numeric_value(col_of(c)), F.lit(0.0))
+    raw = F.coalesce(col_of(c), F.lit(""))
+    bare = (raw != F.lit("")) & (F.translate(raw, _NUMBER_CHARS, "") == F.lit(""))
+    value = (
+        F.when(bare, raw.try_cast("double"))
+        .when(raw == F.lit(""), F.lit(None).cast("double"))
+        .otherwise(_numeric_value(F.btrim(raw, F.lit(UNICODE_WHITESPACE))))
+    )
+    return F.coalesce(value, F.lit(0.0))
 
 
 def nan_to_zero(c: Column) -> Column:

@@ -56,7 +56,7 @@ def quarantine(log: DataFrame, year: int | None = None) -> DataFrame:
     return with_drop_reason(log.select(*LOG_COLUMNS), year).filter(F.col("reason").isNotNull())
 
 
-_TEXT_FIELDS = [*IDENTITY, "report_month", "project", "work_date", *METRIC_COLUMNS]
+_TEXT_FIELDS = [*IDENTITY, "report_month", "project", "work_date"]
 
 
 def kept_rows(log: DataFrame, year: int | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def kept_rows(log: DataFrame, year: int | None = None) -> DataFrame:
     metrics as doubles, remarks.  Catalyst drops whatever a job does not use.
     Text is trimmed once, the key filter runs before any metric is parsed.
     """
-    trimmed = log.select("submitted_at", *[clean_text(c).alias(c) for c in _TEXT_FIELDS], "remarks")
+    trimmed = log.select("submitted_at", *[clean_text(c).alias(c) for c in _TEXT_FIELDS], *METRIC_COLUMNS, "remarks")
     staged = trimmed.withColumn("month", parse_report_month("report_month", trimmed=True))
     keep = (F.col("qai_id") != "") & (F.col("report_month") != "") & F.col("month").isNotNull()
     if year is not None:
@@ -77,7 +77,7 @@ def kept_rows(log: DataFrame, year: int | None = None) -> DataFrame:
         *IDENTITY,
         "project",
         parse_work_day("work_date", trimmed=True).alias("work_day"),
-        *[to_metric(c, trimmed=True).alias(c) for c in METRIC_COLUMNS],
+        *[to_metric(c).alias(c) for c in METRIC_COLUMNS],
         "remarks",
     )
 
