@@ -46,6 +46,7 @@ from hourglass.schema import (
     OTHER_TIME_METRICS,
     PRODUCTION_METRICS,
 )
+from hourglass.session import work_root
 from hourglass.sources import tables
 
 
@@ -62,8 +63,16 @@ def report_months(monthly: DataFrame) -> list[dt.date]:
 
 
 def build_report_metrics(monthly: DataFrame, months: list[dt.date] | None = None) -> DataFrame:
-    """Wide report metrics: one row per identity, 16 zero-filled columns per report month."""
-    months = report_months(monthly) if months is None else months
+    """Wide report metrics: one row per identity, 16 zero-filled columns per report month.
+
+    Without an explicit month list the aggregate is checkpointed to the
+    shared work folder first, so finding the months and pivoting both read
+    the small aggregate instead of cleaning the log twice.
+    """
+    if months is None:
+        work_root(monthly.sparkSession)
+        monthly = monthly.checkpoint()
+        months = report_months(monthly)
     if not months:
         raise DataValidationError("No valid log rows found for the report year.")
     return pivot_metrics(monthly, months)
