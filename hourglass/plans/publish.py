@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.errors import DataValidationError
-from hourglass.operators.attendance import SheetLayout, activity_rows
+from hourglass.operators.attendance import SheetLayout, activity_rows, counted_rows
 from hourglass.operators.timelog import kept_rows, monthly_metric_sums, quarantine
-from hourglass.plans.audits import input_checks_of
-from hourglass.plans.monthly_report import build_activity_table, build_breakdown, build_report_metrics, build_summary
-from hourglass.schema import DEFAULT_YEAR, IDENTITY, LOG_COLUMNS, METRIC_COLUMNS
+from hourglass.plans.monthly_report import (
+    build_activity_table,
+    build_breakdown,
+    build_report_metrics,
+    build_summary,
+    report_months,
+)
+from hourglass.schema import DEFAULT_YEAR, IDENTITY, LOG_COLUMNS, LOG_REQUIRED, METRIC_COLUMNS, SHEET_REQUIRED
 from hourglass.session import fresh_path
 from hourglass.sources import tables
-from hourglass.sources.sheets import overwrite_table, read_grid, same_location
+from hourglass.sources.sheets import missing_columns, overwrite_table, read_grid, same_location
 
 CLEAN_COLUMNS = ["submitted_at", "month", *IDENTITY, "project", "work_day", *METRIC_COLUMNS, "remarks"]
 
@@ -62,13 +67,26 @@ def run_monthly_report(
     for out in (breakdown_target, summary_target):
         if any(same_location(out, p) for p in input_paths):
             raise DataValidationError(f"refusing to overwrite input {out!r}")
-    failed = [r["check"] for r in input_checks_of(sheet, log, year).collect() if not r["passed"]]
+    # The same checks as the input_checks table, decided as cheaply as
+    # possible: schema checks need no data, emptiness needs one row.
+    failed = []
+    if missing_columns(sheet, SHEET_REQUIRED):
+        failed.append("sheet_missing_columns")
+    if missing_columns(log, LOG_REQUIRED):
+        failed.append("log_missing_columns")
+    layout = SheetLayout.of(sheet)
+    if not layout.day_columns:
+        failed.append("sheet_date_columns")
+    if not failed and counted_rows(sheet).isEmpty():
+        failed.append("sheet_counted_rows")
     if failed:
         raise DataValidationError("input checks failed: " + ", ".join(failed))
-    layout = SheetLayout.of(sheet)
     monthly = monthly_metric_sums(kept_rows(log, year)).persist()
     try:
-        breakdown = build_breakdown(build_report_metrics(monthly), build_activity_table(sheet, layout))
+        if monthly.isEmpty():
+            raise DataValidationError("input checks failed: log_rows_in_year")
+        months = report_months(monthly)
+        breakdown = build_breakdown(build_report_metrics(monthly, months), build_activity_table(sheet, layout))
         summary = build_summary(monthly, activity_rows(sheet, layout))
         overwrite_table(breakdown, breakdown_target, fmt)
         overwrite_table(summary, summary_target, fmt)
