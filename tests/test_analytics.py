@@ -136,3 +136,15 @@ def test_top_members_keep_ties(spark, path, kept):
     for month, g in top.groupby("month"):
         assert (g["rank"] <= 3).all()
         assert len(g) >= min(3, len(g))
+
+
+def test_anomalies_flag_every_impossible_entry(spark, path, kept):
+    flagged = scoring.anomalous_log_entries(spark, path).toPandas()
+    assert (flagged["reasons"].map(len) > 0).all()
+    negative = flagged[flagged["reasons"].map(lambda r: "negative" in r)]
+    assert len(negative) == int((kept["effective_work_hour"] < 0).sum())
+    over = flagged[flagged["reasons"].map(lambda r: "over_day" in r)]
+    finite = kept["effective_work_hour"].map(lambda v: math.isfinite(v))
+    assert len(over) == int(((kept["effective_work_hour"] > 24) & finite).sum())
+    outliers = flagged[flagged["reasons"].map(lambda r: "outlier" in r)]
+    assert (outliers["robust_z"].abs() > 3.5).all()
