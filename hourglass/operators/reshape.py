@@ -172,7 +172,8 @@ def unpivot_summary(breakdown: DataFrame) -> DataFrame:
     months = sorted({m for c in breakdown.columns if c not in BREAKDOWN_ID_COLUMNS for m in [month_of_column(c)] if m})
 
     def cell(name: str) -> Column:
-        return F.coalesce(_q(name).cast("double"), F.lit(0.0)) if name in cols else F.lit(0.0)
+        # Cells of a breakdown read back from a sheet export are text; blank reads as 0.
+        return F.coalesce(_q(name).try_cast("double"), F.lit(0.0)) if name in cols else F.lit(0.0)
 
     structs = []
     for m in months:

@@ -144,3 +144,19 @@ def test_repartitioned_input_gives_same_summary(spark):
 def test_office_hours_are_eight_times_days(spark):
     s = _summary(spark)
     assert s.filter(F.col("Active Hour") != F.col("Active Days") * 8).count() == 0
+
+
+def test_breakdown_round_trips_through_a_csv_export(spark, tmp_path):
+    from hourglass.sources.sheets import overwrite_table, read_grid
+
+    sheet = fx.sheet(spark)
+    monthly = monthly_metric_sums(kept_rows(fx.log(spark), 2026))
+    breakdown = mr.build_breakdown(mr.build_report_metrics(monthly), mr.build_activity_table(sheet))
+    path = str(tmp_path / "breakdown_csv")
+    overwrite_table(breakdown.coalesce(1), path, fmt="csv")
+    exported = read_grid(spark, path)
+    assert exported.columns == breakdown.columns
+    got = [tuple(r) for r in mr.summary_from_breakdown(exported).collect()]
+    # A text export cannot tell a missing joining date from a blank one.
+    expected = [r[:2] + ("" if r[2] is None else r[2],) + r[3:] for r in fx.EXPECTED_SUMMARY]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
