@@ -1,6 +1,7 @@
 """Reference SQL statements by job name, gathered from the job modules."""
 
-from hourglass.plans import audits, directory, marks, member_analytics, monthly_report
+from hourglass.plans import audits, directory, marks, member_analytics, monthly_report, scoring
+from hourglass.streaming import jobs as streaming_jobs
 
 ORACLE_SQL = {
     "monthly_metric_sums": monthly_report.MONTHLY_METRIC_SUMS_SQL,
@@ -77,4 +78,8 @@ ORACLE_SQL = {
     "drop_invalid_months": monthly_report.KEPT_LOG_ROWS_SQL,
     "filter_year": monthly_report.KEPT_LOG_ROWS_SQL,
     "clean_log_table": monthly_report.CLEAN_LOG_TABLE_SQL,
+    "identity_clusters": scoring.IDENTITY_CLUSTERS_SQL,
+    "streaming_monthly_metrics": monthly_report.MONTHLY_METRIC_SUMS_SQL,
+    "streaming_active_days": streaming_jobs.STREAMING_ACTIVE_DAYS_SQL,
+    "marks_ingest_dedup": streaming_jobs.MARKS_INGEST_DEDUP_SQL,
 }

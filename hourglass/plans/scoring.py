@@ -147,3 +147,27 @@ def anomalous_log_entries(
         )
         .filter(F.size("reasons") > 0)
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from hourglass.functions import sql as _sql
+
+IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT {_sql.utrim('qai_id')} AS id,
+         regexp_replace(lower({_sql.utrim('full_name')}), '{_sql.WS}+', ' ', 'g') AS k
+  FROM time_log
+),
+links AS (
+  SELECT DISTINCT a.id AS src, b.id AS dst FROM edges a JOIN edges b USING (k)
+  WHERE a.id <> '' AND b.id <> '' AND k <> ''
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
+)
+SELECT src AS qai_id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size
+FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2
+"""

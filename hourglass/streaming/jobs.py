@@ -171,3 +171,22 @@ def read_active_days(spark: SparkSession, target: str) -> DataFrame:
 
 def read_marks(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*MARK_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Once every file has landed, each maintained table equals a batch answer.
+
+from hourglass.functions import sql as _sql
+
+STREAMING_ACTIVE_DAYS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM attendance_marks),
+r AS (SELECT *, row_number() OVER (PARTITION BY qai_id, mark_date ORDER BY recorded_at DESC, mark_id DESC) AS rn FROM d)
+SELECT qai_id, date_trunc('month', mark_date)::DATE AS month,
+       count(*) FILTER (WHERE status IS NOT NULL AND lower({_sql.utrim('status')}) NOT IN ('', 'unavailable')) AS active_days,
+       8 * count(*) FILTER (WHERE status IS NOT NULL AND lower({_sql.utrim('status')}) NOT IN ('', 'unavailable')) AS office_hours
+FROM r WHERE rn = 1 GROUP BY 1, 2
+"""
+
+MARKS_INGEST_DEDUP_SQL = """
+SELECT DISTINCT mark_id, qai_id, mark_date, status, source, recorded_at FROM attendance_marks
+"""
