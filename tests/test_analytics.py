@@ -68,7 +68,9 @@ def test_heavy_members(spark, path):
             assert i not in got
 
 
-def test_identity_clusters_match_union_find(spark, path):
+def test_identity_clusters_match_union_find(spark):
+    # The copy with repeated keys holds ids linked through shared names.
+    path = data_dir("odd")
     df = tables.time_log(spark, path).select("qai_id", "full_name").toPandas()
     parent = {}
 
@@ -95,7 +97,7 @@ def test_identity_clusters_match_union_find(spark, path):
         comps[find(q)].append(q)
     expected = {q: (min(c), len(c)) for c in comps.values() if len(c) >= 2 for q in c}
     got = {r.qai_id: (r.cluster_id, r.cluster_size) for r in scoring.identity_clusters(spark, path).collect()}
-    assert got == expected
+    assert expected and got == expected
 
 
 def test_forecast_beats_previous_month(spark, path, kept):
