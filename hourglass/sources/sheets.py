@@ -29,12 +29,16 @@ def _csv_header(spark: SparkSession, path: str) -> list[str] | None:
     return next(csv.reader([first[0][0]]))
 
 
-def read_grid(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+def read_grid(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = True) -> DataFrame:
     """Scan a sheet export as all-string cells, blank as ''.
 
     Raises DataValidationError for a source with no header at all, and for
     repeated headers (Spark would silently rename them).  A header-only
     source is logged and returns an empty table with its columns.
+
+    ``multi_line`` keeps quoted line breaks inside cells (free-text remarks)
+    intact, at the price of reading each CSV file in one task; pass False
+    for large exports known to have none, so files are split across tasks.
     """
     if fmt == "csv":
         header = _csv_header(spark, path)
@@ -44,7 +48,7 @@ def read_grid(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
         if repeated:
             raise DataValidationError(f"source {path!r} repeats headers: {', '.join(repeated)}")
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-        raw = spark.read.csv(path, header=True, schema=schema, enforceSchema=True, multiLine=True)
+        raw = spark.read.csv(path, header=True, schema=schema, enforceSchema=True, multiLine=multi_line)
         df = raw.toDF(*header)
     else:
         df = spark.read.format(fmt).load(path)
