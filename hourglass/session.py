@@ -1,18 +1,16 @@
 """Session settings and the shared work folder.
 
 Jobs that write intermediate or result tables of their own put them under
-the folder the cluster names in ``spark.checkpoint.dir`` (a shared file
-system visible to every executor).  A local session without that setting
-gets a fresh temporary folder; on a cluster the setting is required.
+the folder named by ``spark.checkpoint.dir``, a file system every executor
+can reach.  Where that setting is absent, a folder under the session's
+warehouse is used, which Spark itself requires to be shared.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,21 +32,23 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables this library writes; set from the session when unset locally."""
+    """The shared folder for tables this library writes; also set as the checkpoint folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hourglass-work-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder on a file system shared by all executors")
+    if not current:
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+        current = sc.getCheckpointDir()
+    return current
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the work folder."""
-    return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex}")
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the work folder and read it back: computed once, lineage cut, columns prunable."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
