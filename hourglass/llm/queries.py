@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from hourglass.llm import warc
 from hourglass.llm.decontaminate import find_benchmark_text
+from hourglass.llm.language import identify_languages
+from hourglass.llm.licenses import find_licenses
+from hourglass.llm.line_dedup import remove_repeated_passages
 from hourglass.llm.ngram_join import ngram_join
 from hourglass.llm.packing import pack
+from hourglass.llm.quality import score_quality
+from hourglass.llm.vector_search import integer_vectors, search_top_k
 from hourglass.llm.wavelet import archive_tokens
 from hourglass.session import fresh_path
 from hourglass.sources.tables import read_table
@@ -67,3 +72,29 @@ def archived_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.when(F.col("response.refers_to").isNotNull(), page("response.refers_to")).alias("refers_to"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: a quality score from 0 to 1 and whether it passes."""
+    return score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document and licence notice found: the share of the notice that the document holds."""
+    return find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with passages that other documents held before cut out."""
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its language and how sure that is."""
+    return identify_languages(read_table(spark, tables_dir, "pages"), read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector: the five others with the highest inner product, by exact search."""
+    vectors = integer_vectors(read_table(spark, tables_dir, "embeddings"))
+    return search_top_k(vectors, vectors.filter("id % 50 = 0"), 5)
