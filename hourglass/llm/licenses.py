@@ -76,7 +76,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, contai
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
     lines = texts.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).withColumn("tokens", words(F.col("line")))
-    cut = lines.select("doc_id", F.explode(windows(F.col("tokens"), WINDOW // 2)).alias("window"))
+    # The outer form keeps the planner from cutting the windows a second time to test that there are some.
+    cut = lines.select("doc_id", F.explode_outer(windows(F.col("tokens"), WINDOW // 2)).alias("window"))
     signed = cut.select("doc_id", shingle_hashes(F.col("window")).alias("hashes")).select("doc_id", bands(F.col("hashes")).alias("bands"))
     values = [r[0] for r in keys.select("band").distinct().collect()]  # BANDS values per window of the given notices
     if not values:

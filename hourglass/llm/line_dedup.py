@@ -25,21 +25,28 @@ CUT_EVERY = 4
 
 
 def _words(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "))) + F.when(F.trim(text) == "", 0).otherwise(1)
+    """Words by their blanks and line ends, without cutting the text."""
+    return F.length(text) - F.length(F.translate(text, " \n", "")) + F.when(F.trim(text) == "", 0).otherwise(1)
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``chunks``: the text's lines in content-defined groups; joined by line feeds they are the text."""
-    lines = docs.withColumn("_lines", F.split("text", "\n", -1))
-    marked = lines.withColumn("_marks", F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("h"), (_words(x) >= LONG_LINE).alias("long"))))
-    mark = lambda i: F.get("_marks", i)
-    starts = F.filter(F.sequence(F.lit(0), F.size("_marks") - 1), lambda i: (
+    """One row per content-defined chunk of lines: ``doc_id``, ``pos``, ``line`` (its first line) and ``chunk``.
+
+    A text's chunks, joined by line feeds, are the text; a null text has none.
+    """
+    lines = docs.select("doc_id", F.split("text", "\n", -1).alias("lines")).filter("lines is not null")
+    marked = lines.withColumn("marks", F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("h"), (_words(x) >= LONG_LINE).alias("long"))))
+    mark = lambda i: F.get("marks", i)
+    starts = F.filter(F.sequence(F.lit(0), F.size("marks") - 1), lambda i: (
         (i == 0) | mark(i)["long"] | mark(i - 1)["long"]
         | (F.pmod(F.xxhash64(mark(i - 1)["h"], F.when(i > 1, mark(i - 2)["h"])), F.lit(CUT_EVERY)) == 0)
     ))
-    cut = marked.withColumn("_starts", F.when(F.col("text").isNotNull(), starts))
-    chunk = lambda s, k: F.array_join(F.slice("_lines", s + 1, F.coalesce(F.get("_starts", k + 1), F.size("_lines")) - s), "\n")
-    return cut.withColumn("chunks", F.transform("_starts", chunk)).drop("_lines", "_marks", "_starts")
+    cut = marked.withColumn("starts", starts)
+    chunk = lambda s, k: F.struct(
+        s.alias("line"), F.array_join(F.slice("lines", s + 1, F.coalesce(F.get("starts", k + 1), F.size("lines")) - s), "\n").alias("chunk"))
+    # The outer form keeps the planner from testing the arrays' size below, where each line would be cut anew.
+    rows = cut.select("doc_id", F.posexplode_outer(F.transform("starts", chunk)).alias("pos", "c"))
+    return rows.select("doc_id", "pos", "c.line", "c.chunk")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -49,29 +56,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     others entirely ends up with an empty text.  Null and empty texts stay as
     they are; ``doc_id`` must be unique, and rows without one are not changed.
     """
-    texts = docs.select("doc_id", "text").dropna()
-    chunks = line_chunks(texts).select("doc_id", F.posexplode("chunks").alias("pos", "chunk"))
+    chunks = line_chunks(docs.select("doc_id", "text").dropna())
     place = F.struct("doc_id", "pos")
     counted = chunks.select("doc_id", "pos", F.xxhash64("chunk").alias("hash")).groupBy("hash").agg(
         F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    counted = materialize(counted, "repeated-chunks")
     repeats = materialize(
         chunks.withColumn("hash", F.xxhash64("chunk")).join(counted, "hash").withColumn("is_first", F.col("first") == place).drop("first"),
-        "repeated-occurrences",
+        "repeated-chunks",
     )
     firsts = repeats.filter("is_first").select("hash", F.col("chunk").alias("original"))
-    surplus = repeats.filter("not is_first").join(firsts, "hash").filter("chunk = original").select("doc_id", "pos", _words(F.col("chunk")).alias("words"))
+    more_lines = F.length("chunk") - F.length(F.replace("chunk", F.lit("\n")))
+    surplus = repeats.filter("not is_first").join(firsts, "hash").filter("chunk = original").select(
+        "doc_id", "pos", "line", (F.col("line") + more_lines).alias("last"), _words(F.col("chunk")).alias("words"))
     # Neighbouring repeats make one passage, however it was cut.
     run = surplus.withColumn("run", F.col("pos") - F.row_number().over(Window.partitionBy("doc_id").orderBy("pos")))
-    passages = run.groupBy("doc_id", "run").agg(F.sum("words").alias("words"), F.collect_list("pos").alias("pos")).filter(F.col("words") >= min_words)
-    removed = passages.groupBy("doc_id").agg(F.sum("words").alias("_removed"), F.flatten(F.collect_list("pos")).alias("_gone"))
-    return _without(docs.join(removed, "doc_id", "left"), docs.columns)
-
-
-def _without(joined: DataFrame, columns: list[str]) -> DataFrame:
-    """Rebuild the texts that lose chunks; all others pass through."""
-    cut = line_chunks(joined.withColumn("_whole", F.col("text")).withColumn("text", F.when(F.col("_gone").isNotNull(), F.col("text"))))
-    kept = F.array_join(F.filter("chunks", lambda c, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("_whole")).otherwise(kept)
-    own = [text.alias("text") if c == "text" else F.col(c) for c in columns if c != "removed_words"]
-    return cut.select(*own, F.coalesce("_removed", F.lit(0)).cast("long").alias("removed_words"))
+    passages = run.groupBy("doc_id", "run").agg(
+        F.sum("words").alias("words"), F.min("line").alias("a"), F.max("last").alias("b")).filter(F.col("words") >= min_words)
+    removed = passages.groupBy("doc_id").agg(F.sum("words").alias("_removed"), F.collect_list(F.struct("a", "b")).alias("_gone"))
+    inside = lambda i: F.exists("_gone", lambda g: i.between(g["a"], g["b"]))
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~inside(i)), "\n")
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    own = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed_words"]
+    return docs.join(removed, "doc_id", "left").select(*own, F.coalesce("_removed", F.lit(0)).cast("long").alias("removed_words"))

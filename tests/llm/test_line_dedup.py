@@ -12,8 +12,11 @@ def paragraph(rng, lines, size):
 
 def test_chunks_join_to_the_text(spark):
     texts = ["", "\n", "a", "a\n\nb\n", "\n".join(paragraph(random.Random(1), 40, 5)), None]
-    rows = line_chunks(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
-    assert all((r["chunks"] is None) if r["text"] is None else "\n".join(r["chunks"]) == r["text"] for r in rows)
+    rows = line_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    for i, text in enumerate(texts):
+        own = sorted((r["pos"], r["line"], r["chunk"]) for r in rows if r["doc_id"] == i)
+        assert (own == []) if text is None else "\n".join(c for _, _, c in own) == text
+        assert all(text.split("\n")[line] == c.split("\n")[0] for _, line, c in own)
 
 
 def test_repeated_passages_go_but_for_the_first(spark):
