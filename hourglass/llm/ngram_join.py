@@ -38,8 +38,8 @@ from hourglass.llm.words import SPACED_WORDS, mix, shingles, word_blocks
 from hourglass.operators.graph import connected_components
 from hourglass.session import materialize
 
-# Shingles that a task gathers before it sends them off (about 100 MB of arrays).
-CHUNK_SHINGLES = 3_000_000
+# Shingles that a task gathers before it sends them off (about 70 MB of arrays).
+CHUNK_SHINGLES = 2_000_000
 # Distinct shingles for which one bucket answers, as a target.
 BUCKET_SHINGLES = 250_000
 # Shingles and sets that meet in one search task.

@@ -15,7 +15,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Pieces remembered per worker (about 200 bytes each); all are forgotten when it is full.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 250_000
 
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
 _BLANK_RUN = re.compile(r"\s\s|\A\s|\s\Z")
