@@ -14,7 +14,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Pieces remembered per worker (about 200 bytes each); all are forgotten when it is full.
+# Pieces remembered per worker (about 200 bytes each).  When there are so many, they become the
+# older half, which is forgotten at the next turn but for the pieces met again.
 REMEMBERED_PIECES = 250_000
 
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
@@ -42,6 +43,7 @@ class TokenEncoder(dict):
         # A vocabulary with word ends ignores blanks and case.
         self.blanks = getattr(self.tokenizer.model, "end_of_word_suffix", None) is None
         self.ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}  # runs of punctuation and line ends
         self.line_end = self._whole("\n")
 
@@ -63,22 +65,30 @@ class TokenEncoder(dict):
         return self._whole(first) + b"".join(map(self.__getitem__, pieces))
 
     def __missing__(self, piece: str) -> bytes:
-        core = piece.rstrip(_PUNCTUATION)
-        if core.isalpha() and max(core) < _BEYOND_LATIN and (self.blanks or len(core.lower()) == len(core)):
-            if core is piece or len(core) == len(piece):
-                ids = self._word(" " + core if self.blanks else core.lower())
-            else:
-                ids = self[core] + self._mark(piece[len(core) :])
-        elif "\n" in piece and not _BLANK_RUN.search(piece):
-            first, *rest = piece.split("\n")
-            return self.line_end.join([self[first], *map(self._start, rest)])
-        else:
-            ids = self._whole(" " + piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            ids, keep = self._new(piece)
+            if not keep:
+                return ids
         if len(self) >= REMEMBERED_PIECES:
+            self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
 
+    def _new(self, piece: str) -> tuple[bytes, bool]:
+        """Ids of a piece not met lately, and whether to remember them."""
+        core = piece.rstrip(_PUNCTUATION)
+        if core.isalpha() and max(core) < _BEYOND_LATIN and (self.blanks or len(core.lower()) == len(core)):
+            if len(core) == len(piece):
+                return self._word(" " + core if self.blanks else core.lower()), True
+            known = core in self  # a rare word is remembered once, not with every mark after it
+            return self[core] + self._mark(piece[len(core) :]), known
+        if "\n" in piece and not _BLANK_RUN.search(piece):
+            first, *rest = piece.split("\n")
+            return self.line_end.join([self[first], *map(self._start, rest)]), False
+        return self._whole(" " + piece), True
+
     def _word(self, word: str) -> bytes:
         letters = word.encode().decode("latin-1").translate(self.letters)
         return b"".join([self.ids[t.id] for t in self.merge(letters)])
