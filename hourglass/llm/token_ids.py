@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 # Pieces remembered per worker (about 200 bytes each).  When there are so many, they become the
 # older half, which is forgotten at the next turn but for the pieces met again.
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 350_000
 
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
 _BLANK_RUN = re.compile(r"\s\s|\A\s|\s\Z")
@@ -42,6 +42,7 @@ class TokenEncoder(dict):
         self.letters = _byte_letters()
         # A vocabulary with word ends ignores blanks and case.
         self.blanks = getattr(self.tokenizer.model, "end_of_word_suffix", None) is None
+        self.blank = self.letters[32] if self.blanks else ""
         self.ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}  # runs of punctuation and line ends
@@ -79,9 +80,9 @@ class TokenEncoder(dict):
     def _new(self, piece: str) -> tuple[bytes, bool]:
         """Ids of a piece not met lately, and whether to remember them."""
         core = piece.rstrip(_PUNCTUATION)
-        if core.isalpha() and max(core) < _BEYOND_LATIN and (self.blanks or len(core.lower()) == len(core)):
+        if core.isalpha() and (core.isascii() or max(core) < _BEYOND_LATIN and (self.blanks or len(core.lower()) == len(core))):
             if len(core) == len(piece):
-                return self._word(" " + core if self.blanks else core.lower()), True
+                return self._word(core, self.blank), True
             known = core in self  # a rare word is remembered once, not with every mark after it
             return self[core] + self._mark(piece[len(core) :]), known
         if "\n" in piece and not _BLANK_RUN.search(piece):
@@ -89,9 +90,13 @@ class TokenEncoder(dict):
             return self.line_end.join([self[first], *map(self._start, rest)]), False
         return self._whole(" " + piece), True
 
-    def _word(self, word: str) -> bytes:
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        return b"".join([self.ids[t.id] for t in self.merge(letters)])
+    def _word(self, word: str, blank: str = "") -> bytes:
+        if not self.blanks:
+            word = word.lower()
+        if not word.isascii():  # ASCII letters stand for themselves
+            word = word.encode().decode("latin-1").translate(self.letters)
+        ids = self.ids
+        return b"".join([ids[t.id] for t in self.merge(blank + word)])
 
     def _start(self, piece: str) -> bytes:
         """Ids of a piece at the start of a line."""

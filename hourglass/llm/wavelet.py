@@ -41,9 +41,9 @@ class WaveletMatrix:
         bits = max(1, int(ids.max()).bit_length()) if len(ids) else 1
         planes, rest = [], ids.astype(np.uint16) if bits <= 16 else ids
         for digit in range(bits - 1, -1, -1):
-            ones = (rest >> digit & 1).astype(bool)
+            ones = (rest & rest.dtype.type(1 << digit)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            rest = np.concatenate([rest.compress(~ones), rest.compress(ones)])
         return cls(planes, len(ids))
 
     def _rank(self, plane: int, end: int) -> int:
