@@ -218,3 +218,9 @@ def parse_day_header(name: str, styles=("d_ymd",)) -> dt.date | None:
         except ValueError:
             continue
     return None
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    stamp = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(stamp) / F.lit(86_400_000_000)).cast("int"))

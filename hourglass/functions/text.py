@@ -100,4 +100,4 @@ def is_active_status(c: Column | str, inactive=("", "unavailable")) -> Column:
 
 def fold_name(c: Column | str) -> Column:
     """Name key for matching people: trimmed, case-folded, inner runs of white space as one space."""
-    return F.regexp_replace(F.lower(clean_text(c)), _WS_CLASS + "+", " ")
+    return F.regexp_replace(F.replace(F.lower(clean_text(c)), F.lit("ß"), F.lit("ss")), _WS_CLASS + "+", " ")

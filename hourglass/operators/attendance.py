@@ -54,7 +54,7 @@ class SheetLayout:
 
     def require_days(self) -> None:
         if not self.day_columns:
-            raise DataValidationError("No attendance date columns were found in the sheet header.")
+            raise DataValidationError("the sheet has no column that reads as a day")
 
 
 def _q(name: str) -> Column:
@@ -79,19 +79,19 @@ def counted_rows(sheet: DataFrame) -> DataFrame:
 def attendance_long(sheet: DataFrame, layout: SheetLayout | None = None, inactive=DEFAULT_INACTIVE_STATUSES) -> DataFrame:
     """One row per counted sheet row and day column: qai_id, header, day, status, active."""
     layout = layout or SheetLayout.of(sheet)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c.header).alias("header"),
-                F.lit(c.day).alias("day"),
-                F.coalesce(_q(c.header), F.lit("")).alias("status"),
-            )
-            for c in layout.day_columns
-        ]
-    )
+    # Cells are unpivoted by position; their headers and days are two constant arrays.
+    cells = F.array(*[_q(c.header) for c in layout.day_columns])
+    constant = lambda values: F.split(F.lit("\x1f".join(values)), "\x1f")
+    headers, days = constant([c.header for c in layout.day_columns]), constant([str(c.day) for c in layout.day_columns])
     return (
         counted_rows(sheet)
-        .select(clean_text("qai_id").alias("qai_id"), F.inline(cells))
+        .select(clean_text("qai_id").alias("qai_id"), F.posexplode(cells).alias("_at", "status"))
+        .select(
+            "qai_id",
+            F.get(headers, "_at").alias("header"),
+            F.get(days.cast("array<date>"), "_at").alias("day"),
+            F.coalesce("status", F.lit("")).alias("status"),
+        )
         .withColumn("active", is_active_status("status", inactive))
     )
 

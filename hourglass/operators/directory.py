@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.text import clean_text
+from hourglass.session import work_root
+from hourglass.sources.tables import read_existing
 
 ATTRIBUTES = ["full_name", "resource_type", "resource_allocation", "joining_date"]
 
@@ -83,19 +85,13 @@ def current(changes: DataFrame) -> DataFrame:
 
 def off_periods(changes: DataFrame) -> DataFrame:
     """Periods a member is off the books: from a deleting step to the next step that recreates it."""
-    s = steps(changes)
-    deletes = s.filter(F.col("existed_before") & ~F.col("exists")).select(
-        "qai_id", F.col("changed_at").alias("deleted_at")
-    )
-    recreates = s.filter(~F.col("existed_before") & F.col("exists")).select(
-        "qai_id", F.col("changed_at").alias("recreated_at")
-    )
-    later = recreates.withColumnRenamed("qai_id", "_id")
-    cond = (F.col("qai_id") == F.col("_id")) & (F.col("recreated_at") > F.col("deleted_at"))
+    later = Window.partitionBy("qai_id").orderBy("changed_at").rowsBetween(1, Window.unboundedFollowing)
+    created = F.when(~F.col("existed_before") & F.col("exists"), F.col("changed_at"))
     return (
-        deletes.join(later, cond, "left")
-        .groupBy("qai_id", "deleted_at")
-        .agg(F.min("recreated_at").alias("recreated_at"))
+        steps(changes)
+        .withColumn("recreated_at", F.min(created).over(later))
+        .filter(F.col("existed_before") & ~F.col("exists"))
+        .select("qai_id", F.col("changed_at").alias("deleted_at"), "recreated_at")
     )
 
 
@@ -103,37 +99,26 @@ def merge_changes(spark, new_changes: DataFrame, change_log: str, directory_tabl
     """Merge a batch of change records into the directory table keyed by qai_id.
 
     New records are appended to the change log unless their change_id is
-    already there, so applying a batch again has no effect.  Only members
+    already there, so applying a batch again has no effect, and a
+    batch whose run stopped half way is completed by applying it again.  Only members
     touched by the batch are refolded from their full change history (late,
     out-of-order records included); deleted members drop out of the table,
     other members' rows are kept as they are.  The new directory is
     checkpointed to the shared work folder before it replaces the old one.
     """
-    from pyspark.errors import AnalysisException
-
-    from hourglass.session import work_root
-
     work_root(spark)
     columns = ["change_id", "qai_id", *ATTRIBUTES, "op", "changed_at"]
     batch = new_changes.select(*columns).dropDuplicates(["change_id"])
-    try:
-        logged = spark.read.parquet(change_log)
-        fresh = batch.join(logged.select("change_id"), "change_id", "left_anti")
-    except AnalysisException:
-        logged, fresh = None, batch
-    fresh = fresh.checkpoint()
-    fresh.write.mode("append").parquet(change_log)
-    touched = fresh.select(clean_text("qai_id").alias("_tid")).distinct()
-    history_of_touched = spark.read.parquet(change_log).join(
+    logged = read_existing(spark, change_log, batch.schema)
+    fresh = batch if logged is None else batch.join(logged.select("change_id"), "change_id", "left_anti")
+    fresh.checkpoint().write.mode("append").parquet(change_log)
+    touched = batch.select(clean_text("qai_id").alias("_tid")).distinct()
+    history_of_touched = spark.read.schema(batch.schema).parquet(change_log).join(
         touched, clean_text(F.col("qai_id")) == F.col("_tid"), "left_semi"
     )
     refolded = current(history_of_touched)
-    try:
-        old = spark.read.parquet(directory_table)
-        untouched = old.join(touched, old["qai_id"] == F.col("_tid"), "left_anti")
-        merged = untouched.unionByName(refolded)
-    except AnalysisException:
-        merged = refolded
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(directory_table)
-    return spark.read.parquet(directory_table)
+    old = read_existing(spark, directory_table, refolded.schema)
+    if old is not None:
+        refolded = old.join(touched, old["qai_id"] == F.col("_tid"), "left_anti").unionByName(refolded)
+    refolded.checkpoint().write.mode("overwrite").parquet(directory_table)
+    return spark.read.schema(refolded.schema).parquet(directory_table)

@@ -7,6 +7,7 @@ month-by-metric columns are produced only for the wide breakdown.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,14 +48,10 @@ def office_hours_column(month: dt.date) -> str:
 
 def month_of_column(name: str) -> dt.date | None:
     """Month named by a wide column ('March - 2026_QA Time (Minutes)', 'March - 2026 Active Days')."""
-    text = name.split("_")[0].split(ACTIVE_DAYS_SUFFIX)[0].strip()
-    parts = text.split(" - ")
-    if len(parts) != 2 or parts[0].lower() not in MONTH_NAMES or not parts[1].isdigit() or len(parts[1]) != 4:
+    found = re.match(r"([A-Za-z]+) - ([1-9]\d{3}|0\d{2}[1-9])(?:_| |$)", name)
+    if not found or found[1].lower() not in MONTH_NAMES:
         return None
-    year = int(parts[1])
-    if year < 1:
-        return None
-    return dt.date(year, MONTH_NAMES.index(parts[0].lower()) + 1, 1)
+    return dt.date(int(found[2]), MONTH_NAMES.index(found[1].lower()) + 1, 1)
 
 
 def _q(name: str) -> Column:

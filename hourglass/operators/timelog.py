@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.dates import parse_report_month, parse_work_day
 from hourglass.functions.text import clean_text, nan_to_zero, to_metric
-from hourglass.schema import IDENTITY, LOG_COLUMNS, METRIC_COLUMNS
+from hourglass.schema import IDENTITY, LOG_COLUMNS, METRIC_COLUMNS, time_log_schema
 
 BLANK_KEY = "blank_key"
 BAD_MONTH = "bad_month"
@@ -36,13 +36,19 @@ def drop_reason(year: int | None = None) -> Column:
     return _reason(clean_text("qai_id"), clean_text("report_month"), parse_report_month("report_month"), year)
 
 
+def all_columns(log: DataFrame) -> DataFrame:
+    """The log with every known column; those that a sheet may lack are null."""
+    types = {f.name: f.dataType for f in time_log_schema()}
+    return log.select(*[F.col(c) if c in log.columns else F.lit(None).cast(types[c]).alias(c) for c in LOG_COLUMNS])
+
+
 def with_drop_reason(log: DataFrame, year: int | None = None) -> DataFrame:
     """All log columns plus ``reason`` (null for kept rows).
 
     The trimmed key and month are computed once in their own projection and
     the month is parsed from that, so each cell is trimmed a single time.
     """
-    staged = log.select(
+    staged = all_columns(log).select(
         *LOG_COLUMNS,
         clean_text("qai_id").alias("_key"),
         clean_text("report_month").alias("_raw_month"),
@@ -53,7 +59,7 @@ def with_drop_reason(log: DataFrame, year: int | None = None) -> DataFrame:
 
 def quarantine(log: DataFrame, year: int | None = None) -> DataFrame:
     """Raw rows the run drops, all original columns unchanged plus ``reason``."""
-    return with_drop_reason(log.select(*LOG_COLUMNS), year).filter(F.col("reason").isNotNull())
+    return with_drop_reason(log, year).filter(F.col("reason").isNotNull())
 
 
 _TEXT_FIELDS = [*IDENTITY, "report_month", "project", "work_date"]
@@ -66,7 +72,7 @@ def kept_rows(log: DataFrame, year: int | None = None) -> DataFrame:
     metrics as doubles, remarks.  Catalyst drops whatever a job does not use.
     Text is trimmed once, the key filter runs before any metric is parsed.
     """
-    trimmed = log.select("submitted_at", *[clean_text(c).alias(c) for c in _TEXT_FIELDS], *METRIC_COLUMNS, "remarks")
+    trimmed = all_columns(log).select("submitted_at", *[clean_text(c).alias(c) for c in _TEXT_FIELDS], *METRIC_COLUMNS, "remarks")
     staged = trimmed.withColumn("month", parse_report_month("report_month", trimmed=True))
     keep = (F.col("qai_id") != "") & (F.col("report_month") != "") & F.col("month").isNotNull()
     if year is not None:

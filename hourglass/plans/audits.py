@@ -36,8 +36,9 @@ def write_quarantine(spark: SparkSession, tables_dir: str, target: str | None =
     from hourglass.session import fresh_path
 
     target = target or fresh_path(spark, "report_quarantine")
-    report_quarantine(spark, tables_dir, year).write.mode("overwrite").partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select(*LOG_COLUMNS, "reason")
+    rejected = report_quarantine(spark, tables_dir, year)
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(target)
+    return spark.read.schema(rejected.schema).parquet(target).select(*LOG_COLUMNS, "reason")
 
 
 def report_month_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.functions.dates import midnight_utc
+from hourglass.functions.dates import midnight_utc, utc_date
 from hourglass.functions.text import clean_text
 from hourglass.operators import directory as d
-from hourglass.operators.joins import join_checked
 from hourglass.operators.timelog import kept_rows, monthly_metric_sums
 from hourglass.schema import DEFAULT_YEAR, IDENTITY
 from hourglass.sources import tables
@@ -72,13 +71,13 @@ def directory_headcount_movement(spark: SparkSession, tables_dir: str) -> DataFr
     changes = tables.member_changes(spark, tables_dir)
     s = d.steps(changes)
     span = changes.agg(
-        F.trunc(F.min(F.to_date("changed_at")), "month").alias("lo"),
-        F.trunc(F.max(F.to_date("changed_at")), "month").alias("hi"),
+        F.trunc(F.min(utc_date("changed_at")), "month").alias("lo"),
+        F.trunc(F.max(utc_date("changed_at")), "month").alias("hi"),
     )
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
     moves = (
         s.select(
-            F.trunc(F.to_date("changed_at"), "month").alias("month"),
+            F.trunc(utc_date("changed_at"), "month").alias("month"),
             (~F.col("existed_before") & F.col("exists")).alias("_join"),
             (F.col("existed_before") & ~F.col("exists")).alias("_leave"),
         )
@@ -88,8 +87,8 @@ def directory_headcount_movement(spark: SparkSession, tables_dir: str) -> DataFr
     # A month's end is 00:00 UTC on the first of the next month; an interval
     # [valid_from, valid_to) counts at that instant when valid_from < end <= valid_to.
     hist = d.history(changes)
-    first_end = F.add_months(F.trunc(F.to_date("valid_from"), "month"), 1)
-    last_end = F.coalesce(F.trunc(F.to_date("valid_to"), "month"), F.lit("9999-12-01").cast("date"))
+    first_end = F.add_months(F.trunc(utc_date("valid_from"), "month"), 1)
+    last_end = F.coalesce(F.trunc(utc_date("valid_to"), "month"), F.lit("9999-12-01").cast("date"))
     hi = span.select(F.add_months("hi", 1).alias("_hi_end"))
     # The span is a single row, joined on a constant key (safe to broadcast).
     ends = hist.withColumn("_k", F.lit(1)).join(F.broadcast(hi.withColumn("_k", F.lit(1))), "_k")
@@ -123,9 +122,8 @@ def directory_headcount_movement(spark: SparkSession, tables_dir: str) -> DataFr
 def logs_after_offboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept log entries (any year) whose work day falls while the member was deleted.
 
-    The off-periods side (one row per delete) is broadcast once a count
-    shows it is small; otherwise the shuffle join relies on adaptive
-    skew-join splitting for a member that holds much of the log.
+    The off-periods side has one row per delete; adaptive execution copies it
+    if it is small and otherwise splits a member that holds much of the log.
     """
     kept = kept_rows(tables.time_log(spark, tables_dir), None).filter(F.col("work_day").isNotNull())
     off = d.off_periods(tables.member_changes(spark, tables_dir)).withColumnRenamed("qai_id", "_id")
@@ -135,7 +133,7 @@ def logs_after_offboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (at >= F.col("deleted_at"))
         & (F.col("recreated_at").isNull() | (at < F.col("recreated_at")))
     )
-    return join_checked(kept, off, cond, "inner").select(
+    return kept.join(off, cond, "inner").select(
         "qai_id", "work_day", "deleted_at", F.col("effective_work_hour").alias("effective_hours")
     )
 

@@ -18,9 +18,9 @@ def marks_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def marks_after_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct marks recorded at or after the run of their month (the 15th of the next month)."""
-    marks = tables.attendance_marks(spark, tables_dir).select(*MARK_COLUMNS).dropDuplicates(["mark_id"])
+    marks = tables.attendance_marks(spark, tables_dir).select(*MARK_COLUMNS)
     due = run_time(F.trunc("mark_date", "month"))
-    return marks.filter(F.col("recorded_at") >= due).select(
+    return marks.filter(F.col("recorded_at") >= due).dropDuplicates(["mark_id"]).select(
         "mark_id", "qai_id", "mark_date", "status", "recorded_at", whole_days_between(due, F.col("recorded_at")).alias("days_late")
     )
 

@@ -24,29 +24,29 @@ from hourglass.plans.monthly_report import (
 from hourglass.schema import DEFAULT_YEAR, IDENTITY, LOG_COLUMNS, LOG_REQUIRED, METRIC_COLUMNS, SHEET_REQUIRED
 from hourglass.session import fresh_path
 from hourglass.sources import tables
-from hourglass.sources.sheets import missing_columns, overwrite_table, read_grid, same_location
+from hourglass.sources.sheets import missing_columns, overwrite_table, read_grid, read_output, same_location
 
 CLEAN_COLUMNS = ["submitted_at", "month", *IDENTITY, "project", "work_day", *METRIC_COLUMNS, "remarks"]
 
 
-def write_clean_log(log: DataFrame, target: str, quarantine_target: str) -> None:
+def write_clean_log(log: DataFrame, target: str, quarantine_target: str) -> DataFrame:
     """Write kept rows (all years) partitioned by month, and rejected rows with a reason.
 
     Dynamic partition overwrite replaces only the months present in this
-    run's data; other months already in the table stay as they are.
+    run's data; other months already in the table stay as they are.  Returns
+    the table of kept rows.
     """
     kept = kept_rows(log, None).select(*CLEAN_COLUMNS)
-    # No repartition by month: that would put a whole month in one task.
-    # Each task writes its own slice of every month it holds.
-    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
+    # Rows are gathered by month for few files, and months too large for a task are split.
+    kept.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
     quarantine(log, None).write.mode("overwrite").parquet(quarantine_target)
+    return log.sparkSession.read.schema(kept.schema).parquet(target).select(*CLEAN_COLUMNS)
 
 
 def clean_log_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write the typed, cleaned log partitioned by month (rejects quarantined); return the table."""
     target = target or fresh_path(spark, "clean_log")
-    write_clean_log(tables.time_log(spark, tables_dir), target, target + "_quarantine")
-    return spark.read.parquet(target).select(*CLEAN_COLUMNS)
+    return write_clean_log(tables.time_log(spark, tables_dir), target, target + "_quarantine")
 
 
 def run_monthly_report(
@@ -92,7 +92,7 @@ def run_monthly_report(
         overwrite_table(summary, summary_target, fmt)
     finally:
         monthly.unpersist()
-    return spark.read.format(fmt).load(breakdown_target), spark.read.format(fmt).load(summary_target)
+    return read_output(spark, breakdown_target, fmt), read_output(spark, summary_target, fmt)
 
 
 def monthly_job(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, out_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions.text import clean_text, fold_name
 from hourglass.operators.graph import components
-from hourglass.operators.joins import join_checked
 from hourglass.operators.timelog import kept_rows, member_month_hours
 from hourglass.schema import DEFAULT_YEAR, HOURS_PER_DAY
 from hourglass.sources import tables
@@ -23,7 +22,7 @@ def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
     )
     comp = components(edges)
-    sized = comp.withColumn("cluster_size", F.count(F.lit(1)).over(Window.partitionBy("component")))
+    sized = comp.join(comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")), "component")
     return sized.filter("cluster_size >= 2").select(
         F.col("node").alias("qai_id"), F.col("component").alias("cluster_id"), F.col("cluster_size").cast("long")
     )
@@ -115,14 +114,13 @@ def anomalous_log_entries(
     )
     finite = kept.filter(~F.col("effective_hours").isin(float("inf"), float("-inf")))
     med = finite.groupBy("qai_id").agg(F.percentile_approx("effective_hours", 0.5, 10_000).alias("member_median"))
-    # Per-member statistics have one row per member: joined by broadcast once
-    # a count shows they fit, so a member holding much of the log is not
-    # funnelled into one task.
-    dev = join_checked(finite, med, "qai_id").groupBy("qai_id").agg(
+    # Per-member statistics have one row per member; adaptive execution copies
+    # them to every task if they are small and splits hot members otherwise.
+    dev = finite.join(med, "qai_id").groupBy("qai_id").agg(
         F.percentile_approx(F.abs(F.col("effective_hours") - F.col("member_median")), 0.5, 10_000).alias("_mad")
     )
     stats = med.join(dev, "qai_id")
-    scored = join_checked(kept, stats, "qai_id", "left")
+    scored = kept.join(stats, "qai_id", "left")
     spread = F.greatest(F.col("_mad") * 1.4826, F.lit(0.25))
     z = (F.col("effective_hours") - F.col("member_median")) / spread
     not_finite = F.col("effective_hours").isin(float("inf"), float("-inf"))

@@ -2,13 +2,11 @@
 
 A sheet export is a header row and cells of text.  ``read_grid`` reads such
 an export (CSV or Parquet) with every column as a string and blank cells as
-''.  ``require_columns`` is the contract both inputs must meet before a run
-writes anything, and ``overwrite_table`` replaces an output's contents.
+''.  ``missing_columns`` tells what an input lacks before a run writes anything, and ``overwrite_table`` replaces an output's contents.
 """
 
 from __future__ import annotations
 
-import csv
 import logging
 import os
 
@@ -21,12 +19,14 @@ from hourglass.errors import DataValidationError
 LOG = logging.getLogger(__name__)
 
 
-def _csv_header(spark: SparkSession, path: str) -> list[str] | None:
-    """The raw header row of a CSV export, read once on the driver (one line)."""
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return None
-    return next(csv.reader([first[0][0]]))
+# Quotes inside a quoted cell are doubled, as spreadsheets export them.
+CSV_OPTIONS = {"quote": '"', "escape": '"'}
+
+
+def _csv_header(spark: SparkSession, path: str, multi_line: bool) -> list[str]:
+    """The header row of a CSV export, read like any other row."""
+    first = spark.read.csv(path, header=False, multiLine=multi_line, **CSV_OPTIONS).head(1)
+    return ["" if cell is None else cell for cell in first[0]] if first else []
 
 
 def read_grid(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = True) -> DataFrame:
@@ -41,14 +41,14 @@ def read_grid(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool
     for large exports known to have none, so files are split across tasks.
     """
     if fmt == "csv":
-        header = _csv_header(spark, path)
+        header = _csv_header(spark, path, multi_line)
         if not header:
             raise DataValidationError(f"source {path!r} is empty")
         repeated = sorted({h for h in header if header.count(h) > 1})
         if repeated:
             raise DataValidationError(f"source {path!r} repeats headers: {', '.join(repeated)}")
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-        raw = spark.read.csv(path, header=True, schema=schema, enforceSchema=True, multiLine=multi_line)
+        raw = spark.read.csv(path, header=True, schema=schema, enforceSchema=True, multiLine=multi_line, **CSV_OPTIONS)
         df = raw.toDF(*header)
     else:
         df = spark.read.format(fmt).load(path)
@@ -67,21 +67,23 @@ def missing_columns(df: DataFrame, required: list[str]) -> list[str]:
     return [c for c in required if c not in present]
 
 
-def require_columns(df: DataFrame, required: list[str], label: str) -> None:
-    missing = missing_columns(df, required)
-    if missing:
-        raise DataValidationError(f"Missing required columns in {label}: {', '.join(missing)}")
-
-
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace the contents at ``path`` with ``df`` (a header row for CSV)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(header=True, **CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
+def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read back a table that ``overwrite_table`` wrote (CSV cells as text, line breaks in cells kept)."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(header=True, multiLine=True, **CSV_OPTIONS)
+    return reader.load(path)
+
+
 def same_location(a: str, b: str) -> bool:
     return os.path.normpath(a) == os.path.normpath(b)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TIME_LOG = "time_log"
 ATTENDANCE_SHEET = "attendance_sheet"
@@ -38,3 +40,13 @@ def attendance_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def member_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MEMBER_CHANGES)
+
+
+def read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -8,18 +8,15 @@ no longer reads the files it replaces.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.session import work_root
+from hourglass.sources.tables import read_existing
 
 
 def read_if_exists(batch: DataFrame, target: str) -> DataFrame | None:
-    try:
-        return batch.sparkSession.read.schema(batch.schema).parquet(target)
-    except AnalysisException:
-        return None
+    return read_existing(batch.sparkSession, target, batch.schema)
 
 
 def _touched(batch: DataFrame, partition: str) -> list:

@@ -66,7 +66,7 @@ def test_breakdown_shape_and_order(spark):
     assert january[-2:] == ["January - 2026 Active Days", "January - 2026 Active Days Office Hours"]
     months = []
     for c in b.columns[5:]:
-        m = c.split("_")[0].split(" Active Days")[0]
+        m = " ".join(c.replace("_", " ").split(" ")[:3])
         if m not in months:
             months.append(m)
     assert months == ["December - 2025", "January - 2026", "February - 2026", "March - 2026"]

@@ -4,7 +4,7 @@ import pytest
 
 from hourglass.errors import DataValidationError
 from hourglass.operators.attendance import SheetLayout, monthly_active_days
-from hourglass.sources.sheets import missing_columns, read_grid, require_columns
+from hourglass.sources.sheets import missing_columns, overwrite_table, read_grid, read_output
 
 
 def _csv(tmp_path, text):
@@ -46,5 +46,14 @@ def test_repeated_headers_are_rejected(spark, tmp_path):
 def test_missing_columns_are_named_together(spark):
     df = spark.createDataFrame([("a", "b")], "QAI_ID string, joining_date string")
     assert missing_columns(df, ["qai_id", "joining_date", "team"]) == ["qai_id", "team"]
-    with pytest.raises(DataValidationError, match="qai_id, team"):
-        require_columns(df, ["qai_id", "joining_date", "team"], "sheet")
+
+
+def test_quotes_commas_and_line_breaks_survive(spark, tmp_path):
+    text = 'qai_id,"notes\n(free text)",1/5/2026\nM1,"said ""hi"", left",P\nM2,"two\nlines",\n'
+    df = read_grid(spark, _csv(tmp_path, text))
+    assert df.columns == ["qai_id", "notes\n(free text)", "1/5/2026"]
+    rows = sorted(map(tuple, df.collect()))
+    assert rows == [("M1", 'said "hi", left', "P"), ("M2", "two\nlines", "")]
+    target = str(tmp_path / "out")
+    overwrite_table(df.toDF("qai_id", "notes", "day"), target, "csv")
+    assert sorted(tuple(c or "" for c in r) for r in read_output(spark, target, "csv").collect()) == rows
