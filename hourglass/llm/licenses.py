@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.session import materialize
+
 SHINGLE = 5
 WINDOW = 24  # words
 BANDS = 8
@@ -45,16 +47,17 @@ def shingle_hashes(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE))))
 
 
-def windows(tokens: Column, step: int) -> Column:
-    """Overlapping windows of words; the last one reaches the end."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - WINDOW + step, F.lit(1)), F.lit(step))
-    return F.when(F.size(tokens) > 0, F.transform(starts, lambda i: F.slice(tokens, i, WINDOW)))
+def windows(hashes: Column, step: int) -> Column:
+    """Overlapping runs of shingle hashes, each those of ``WINDOW`` words; the last one reaches the end."""
+    width = WINDOW - SHINGLE + 1
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - width + step, F.lit(1)), F.lit(step))
+    return F.when(F.size(hashes) > 0, F.transform(starts, lambda i: F.slice(hashes, i, width)))
 
 
 def bands(hashes: Column) -> Column:
-    """One MinHash value per band; the band's number is part of its value."""
-    least = lambda b: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(b))))
-    return F.array(*[least(b) for b in range(BANDS)])
+    """One MinHash value per band: the least hash after flipping the band's own bits."""
+    least = lambda mask: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask))))
+    return F.array(*[least(b * 0x1F83D9ABFB41BD6B % (1 << 63)) for b in range(BANDS)])
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = CONTAINMENT) -> DataFrame:
@@ -70,20 +73,22 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, contai
     known = spark.createDataFrame(list(notices.items()), "license string, notice string").withColumn("tokens", words(F.col("notice")))
     known = known.withColumn("known", F.array_distinct(shingle_hashes(F.col("tokens"))))
     keys = (
-        known.select("license", "known", F.explode(windows(F.col("tokens"), 1)).alias("window"))
-        .select("license", "known", F.explode(bands(shingle_hashes(F.col("window")))).alias("band"))
+        known.select("license", "known", F.explode_outer(windows(F.col("known"), 1)).alias("window"))
+        .select("license", "known", F.explode_outer(bands(F.col("window"))).alias("band"))
+        .dropna()
         .distinct()
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    lines = texts.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).withColumn("tokens", words(F.col("line")))
-    # The outer form keeps the planner from cutting the windows a second time to test that there are some.
-    cut = lines.select("doc_id", F.explode_outer(windows(F.col("tokens"), WINDOW // 2)).alias("window"))
-    signed = cut.select("doc_id", shingle_hashes(F.col("window")).alias("hashes")).select("doc_id", bands(F.col("hashes")).alias("bands"))
+    # Outer forms and steps by column keep the planner from repeating a step for every use of its result.
+    lines = texts.select("doc_id", F.explode_outer(F.split("text", "\n")).alias("line")).withColumn("tokens", words(F.col("line")))
+    hashed = lines.select("doc_id", shingle_hashes(F.col("tokens")).alias("hashes"))
+    signed = hashed.select("doc_id", F.explode_outer(F.transform(windows(F.col("hashes"), WINDOW // 2), bands)).alias("bands"))
     values = [r[0] for r in keys.select("band").distinct().collect()]  # BANDS values per window of the given notices
     if not values:
         return texts.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("contained")).limit(0)
     met = signed.filter(F.exists("bands", lambda b: b.isin(values))).select("doc_id", F.explode("bands").alias("band"))
-    candidates = met.join(F.broadcast(keys), "band").select("doc_id", "license", "known").distinct()
-    whole = texts.join(candidates.select("doc_id").distinct(), "doc_id").select("doc_id", shingle_hashes(words(F.col("text"))).alias("hashes"))
+    candidates = materialize(met.join(F.broadcast(keys), "band").select("doc_id", "license", "known").distinct(), "license-candidates")
+    whole = texts.join(candidates.select("doc_id").distinct(), "doc_id").select("doc_id", words(F.col("text")).alias("tokens"))
+    whole = whole.select("doc_id", shingle_hashes(F.col("tokens")).alias("hashes"))
     share = F.size(F.array_intersect("known", "hashes")) / F.size("known")
     return candidates.join(whole, "doc_id").select("doc_id", "license", share.alias("contained")).filter(F.col("contained") >= containment)
