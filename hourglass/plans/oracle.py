@@ -8,31 +8,18 @@ ORACLE_SQL = {
     "monthly_active_days": monthly_report.MONTHLY_ACTIVE_DAYS_SQL,
     "active_days_custom_statuses": monthly_report.MONTHLY_ACTIVE_DAYS_SQL,
     "monthly_summary": monthly_report.MONTHLY_SUMMARY_SQL,
-    "summary": monthly_report.MONTHLY_SUMMARY_SQL,
     "unpivot_summary": monthly_report.MONTHLY_SUMMARY_SQL,
     "monthly_job": monthly_report.MONTHLY_SUMMARY_SQL,
-    "overwrite_sink": monthly_report.MONTHLY_SUMMARY_SQL,
-    "production_hours": monthly_report.MONTHLY_SUMMARY_SQL,
-    "other_hours": monthly_report.MONTHLY_SUMMARY_SQL,
-    "drop_zero_rows": monthly_report.MONTHLY_SUMMARY_SQL,
-    "summary_schema": monthly_report.MONTHLY_SUMMARY_SQL,
-    "sort_summary": monthly_report.MONTHLY_SUMMARY_SQL,
-    "office_hours": monthly_report.MONTHLY_ACTIVE_DAYS_SQL,
-    "presence_flag": audits.ATTENDANCE_LONG_SQL,
     "summary_control_totals": monthly_report.SUMMARY_CONTROL_TOTALS_SQL,
     "report_quarantine": audits.REPORT_QUARANTINE_SQL,
     "report_month_labels": audits.REPORT_MONTH_LABELS_SQL,
-    "month_label": audits.REPORT_MONTH_LABELS_SQL,
     "metric_parse_audit": audits.METRIC_PARSE_AUDIT_SQL,
-    "coerce_numeric": audits.METRIC_PARSE_AUDIT_SQL,
     "duplicate_log_rows": audits.DUPLICATE_LOG_ROWS_SQL,
     "identity_variants": audits.IDENTITY_VARIANTS_SQL,
     "attendance_long": audits.ATTENDANCE_LONG_SQL,
-    "unpivot_attendance": audits.ATTENDANCE_LONG_SQL,
     "status_vocabulary": audits.STATUS_VOCABULARY_SQL,
     "monthly_status_counts": audits.MONTHLY_STATUS_COUNTS_SQL,
     "joining_dates": audits.JOINING_DATES_SQL,
-    "normalize_joining_date": audits.JOINING_DATES_SQL,
     "duplicate_roster_ids": audits.DUPLICATE_ROSTER_IDS_SQL,
     "month_over_month_hours": member_analytics.MONTH_OVER_MONTH_HOURS_SQL,
     "ytd_running_totals": member_analytics.YTD_RUNNING_TOTALS_SQL,
@@ -66,17 +53,9 @@ ORACLE_SQL = {
     "attendance_log_mismatch_days": member_analytics.ATTENDANCE_LOG_MISMATCH_DAYS_SQL,
     "attendance_streaks": member_analytics.ATTENDANCE_STREAKS_SQL,
     "date_header_audit": audits.DATE_HEADER_AUDIT_SQL,
-    "select_date_columns": audits.DATE_HEADER_AUDIT_SQL,
     "input_checks": audits.INPUT_CHECKS_SQL,
-    "table_contract": audits.INPUT_CHECKS_SQL,
     "report_row_audit": monthly_report.REPORT_ROW_AUDIT_SQL,
-    "row_audit": monthly_report.REPORT_ROW_AUDIT_SQL,
     "kept_log_rows": monthly_report.KEPT_LOG_ROWS_SQL,
-    "project_report": monthly_report.KEPT_LOG_ROWS_SQL,
-    "strip_keys": monthly_report.KEPT_LOG_ROWS_SQL,
-    "drop_blank_keys": monthly_report.KEPT_LOG_ROWS_SQL,
-    "drop_invalid_months": monthly_report.KEPT_LOG_ROWS_SQL,
-    "filter_year": monthly_report.KEPT_LOG_ROWS_SQL,
     "clean_log_table": monthly_report.CLEAN_LOG_TABLE_SQL,
     "identity_clusters": scoring.IDENTITY_CLUSTERS_SQL,
     "streaming_monthly_metrics": monthly_report.MONTHLY_METRIC_SUMS_SQL,
