@@ -10,6 +10,7 @@ nested row.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -41,7 +42,7 @@ def record_id(capture: Column, kind: str) -> Column:
 
 
 def write_captures(pages: DataFrame, path: str) -> None:
-    """Write pages (``page_id``, ``url``, ``html``) as WARC files.
+    """Write pages (``page_id``, ``url``, ``html``) as gzip-compressed WARC files.
 
     Of captures with equal payloads the one with the largest id holds the
     payload; the others are revisits of it.  Null html is an empty payload, a
@@ -89,7 +90,7 @@ def write_captures(pages: DataFrame, path: str) -> None:
                F.concat(F.lit("payloadBytes: "), F.octet_length("html").cast("string"), F.lit(CRLF))),
     ]
     # The separator that the text writer adds after each value is the one that ends a WARC record.
-    page.select(F.concat_ws(CRLF * 2, *records)).write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", FILE_CAPTURES).text(path)
+    page.select(F.concat_ws(CRLF * 2, *records)).write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", FILE_CAPTURES).option("compression", "gzip").text(path)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -106,13 +107,14 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The records of a folder of WARC files; without ``payloads`` only their length and digest."""
+    """The records of a folder of WARC files, compressed or not; without ``payloads`` only their length and digest."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.column(0):
                 rows = []
-                for headers, block in parse_records(file.as_buffer().to_pybytes()):
+                data = file.as_buffer().to_pybytes()
+                for headers, block in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                     kind, fields, payload = headers.get("warc-type"), None, block
                     if "msgtype" in headers.get("content-type", ""):
                         payload = block[bytes(block[:65536]).find(b"\r\n\r\n") + 4 :]
@@ -146,9 +148,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     stands for itself.  Of several records of a kind the one with the largest id
     is taken; missing ones are null.
     """
-    names = records.filter("concurrent_to is not null and type = 'request'").select(
-        F.col("record_id").alias("concurrent_to"), F.col("concurrent_to").alias("through")).dropDuplicates(["concurrent_to"])
-    placed = records.join(names, "concurrent_to", "left").withColumn("capture", F.coalesce("through", "concurrent_to", "record_id"))
+    names = records.filter("concurrent_to is not null and concurrent_to != record_id and type = 'request'").select(
+        F.col("record_id").alias("named"), F.col("concurrent_to").alias("through")).dropDuplicates(["named"])
+    # Records that name none are looked up by their own id, which spreads them over all tasks.
+    placed = records.join(names, F.coalesce("concurrent_to", "record_id") == F.col("named"), "left").withColumn("capture", F.when(F.col("concurrent_to").isNotNull(), F.coalesce("through", "concurrent_to")).otherwise(F.col("record_id")))
     whole = F.struct(*[c for c in records.columns if c != "concurrent_to"])
     kind = F.when(F.col("type") == "revisit", "response").otherwise(F.col("type"))
     return placed.groupBy("capture").agg(*[F.max_by(F.when(kind == k, whole), F.when(kind == k, F.col("record_id"))).alias(k) for k in _KINDS])
