@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep results current as rows arrive.
 
-Each job reads a landing folder of Parquet files as a stream, checkpoints
-its progress (and any aggregation state) in a checkpoint folder, and writes
-through ``foreachBatch`` with idempotent upserts or filtered appends, so a
-restarted or replayed micro-batch never counts a row twice.
+Each job reads a landing folder of Parquet files as a stream, checkpoints its
+progress and aggregation state, and writes through ``foreachBatch`` so that a
+restarted or replayed micro-batch never loses a row or counts one twice.
 """

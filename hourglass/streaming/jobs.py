@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hourglass.operators.marks import MARK_COLUMNS, is_active_mark
 from hourglass.operators.timelog import kept_rows, sum_metrics
 from hourglass.schema import DEFAULT_YEAR, HOURS_PER_DAY, IDENTITY, METRIC_COLUMNS, attendance_marks_schema, time_log_schema
-from hourglass.session import work_root
-from hourglass.streaming.sinks import append_new, upsert
+from hourglass.sources.tables import read_existing
+from hourglass.streaming.sinks import append_new, progress_folder, read_newest, write_changes
+
+
+# Landed files taken per micro-batch at most.
+FILES_PER_BATCH = 1000
+
+MONTHLY_METRICS = T.StructType(
+    [
+        *[T.StructField(c, T.StringType()) for c in IDENTITY],
+        T.StructField("month", T.DateType()),
+        *[T.StructField(c, T.DoubleType()) for c in METRIC_COLUMNS],
+    ]
+)
+LATEST_MARKS = T.StructType(
+    [
+        T.StructField("qai_id", T.StringType()),
+        T.StructField("mark_date", T.DateType()),
+        T.StructField("active", T.BooleanType()),
+    ]
+)
 
 
 def _source(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -31,112 +46,52 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def _keep_current(totals: DataFrame, target: str, wait: bool) -> StreamingQuery:
+    """Write what each micro-batch changes in a running aggregate to ``target``."""
+    query = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", progress_folder(target))
+        .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, target))
+        .trigger(availableNow=True)
+        .start()
+    )
+    return _run(query, wait)
+
+
 def stream_monthly_metrics(
     spark: SparkSession,
     landing: str,
     target: str,
-    checkpoint: str,
     year: int = DEFAULT_YEAR,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Keep per-identity monthly metric sums current in ``target`` (partitioned by month).
+    """Keep per-identity monthly metric sums current in ``target``; read them with ``read_monthly_metrics``.
 
     The aggregation keeps one state row per identity and month; no watermark
-    is set because a late entry must still count.  Each micro-batch emits
-    the identity-months it changed with their new totals, and the sink
-    upserts them.
+    is set because a late entry must still count.  Each micro-batch writes
+    the identity-months it changed with their new totals.
     """
-    work_root(spark)
     rows = kept_rows(_source(spark, landing, time_log_schema(), files_per_batch), year)
-    sums = rows.groupBy(*IDENTITY, "month").agg(*sum_metrics())
-    keys = [*IDENTITY, "month"]
-    query = (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: upsert(batch, target, keys, "month"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    return _run(query, wait)
-
-
-MONTH_STATE = T.StructType([T.StructField("days", T.StringType())])
-ACTIVE_DAYS_OUT = T.StructType(
-    [
-        T.StructField("qai_id", T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("active_days", T.LongType()),
-        T.StructField("office_hours", T.LongType()),
-    ]
-)
-
-
-def latest_per_day_updater(hours_per_day: int = HOURS_PER_DAY):
-    """The state function for ``applyInPandasWithState``, keyed by member and month.
-
-    State holds, per day, the (recorded_at, mark_id, active) of its latest
-    mark; a mark replaces it only when it is later by recorded_at then
-    mark_id, so redelivered copies change nothing.  The function is built
-    here (not at module level) so it ships to Python workers by value.
-    """
-
-    def update(key, batches, state):
-        days = json.loads(state.get[0]) if state.exists else {}
-        for pdf in batches:
-            for day, rec, mid, active in zip(pdf["day"], pdf["rec"], pdf["mark_id"], pdf["active"]):
-                mark = [int(rec), int(mid), bool(active)]
-                old = days.get(day)
-                if old is None or mark[:2] > old[:2]:
-                    days[day] = mark
-        state.update((json.dumps(days),))
-        active_days = sum(1 for m in days.values() if m[2])
-        yield pd.DataFrame(
-            {
-                "qai_id": [key[0]],
-                "month": [key[1]],
-                "active_days": [active_days],
-                "office_hours": [active_days * hours_per_day],
-            }
-        )
-
-    return update
+    return _keep_current(rows.groupBy(*IDENTITY, "month").agg(*sum_metrics()), target, wait)
 
 
 def stream_active_days(
     spark: SparkSession,
     landing: str,
     target: str,
-    checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Keep each member's present days per month current as marks and corrections arrive.
+    """Keep the latest mark of every member and day current in ``target``; ``read_active_days`` counts them by month.
 
-    State is keyed by member and month and holds at most one entry per day,
-    so it stays small however many corrections a member sends.
+    Marks combine before they are shuffled, so redelivered copies and
+    corrections of a busy member cost one row per task and day.
     """
-    work_root(spark)
     marks = _source(spark, landing, attendance_marks_schema(), files_per_batch)
-    keyed = marks.select(
-        "qai_id",
-        F.trunc("mark_date", "month").alias("month"),
-        F.date_format("mark_date", "yyyy-MM-dd").alias("day"),
-        F.unix_micros("recorded_at").alias("rec"),
-        "mark_id",
-        is_active_mark("status").alias("active"),
-    )
-    counts = keyed.groupBy("qai_id", "month").applyInPandasWithState(
-        latest_per_day_updater(), ACTIVE_DAYS_OUT, MONTH_STATE, "Update", GroupStateTimeout.NoTimeout
-    )
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: upsert(batch, target, ["qai_id", "month"], "month"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    return _run(query, wait)
+    latest = F.max(F.struct("recorded_at", "mark_id", is_active_mark("status").alias("active")))
+    days = marks.groupBy("qai_id", "mark_date").agg(latest.alias("latest")).select("qai_id", "mark_date", "latest.active")
+    return _keep_current(days, target, wait)
 
 
 def stream_marks_ingest(
@@ -144,11 +99,10 @@ def stream_marks_ingest(
     landing: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     wait: bool = True,
 ) -> StreamingQuery:
     """Ingest the check-in feed into ``target`` once per mark_id (partitioned by mark month)."""
-    work_root(spark)
     marks = _source(spark, landing, attendance_marks_schema(), files_per_batch).withColumn(
         "mark_month", F.trunc("mark_date", "month")
     )
@@ -162,15 +116,21 @@ def stream_marks_ingest(
 
 
 def read_monthly_metrics(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*IDENTITY, "month", *METRIC_COLUMNS)
+    """One row per identity and month with its current metric sums."""
+    return read_newest(spark, target, MONTHLY_METRICS, [*IDENTITY, "month"])
 
 
-def read_active_days(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("qai_id", "month", "active_days", "office_hours")
+def read_active_days(spark: SparkSession, target: str, hours_per_day: int = HOURS_PER_DAY) -> DataFrame:
+    """One row per member and month with a mark: days whose latest mark is active, and their office hours."""
+    days = read_newest(spark, target, LATEST_MARKS, ["qai_id", "mark_date"])
+    counts = days.groupBy("qai_id", F.trunc("mark_date", "month").alias("month")).agg(F.count_if("active").alias("active_days"))
+    return counts.withColumn("office_hours", F.col("active_days") * F.lit(hours_per_day).cast("long"))
 
 
 def read_marks(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*MARK_COLUMNS)
+    """The ingested feed; no rows if nothing was written yet."""
+    marks = read_existing(spark, target, attendance_marks_schema())
+    return (spark.createDataFrame([], attendance_marks_schema()) if marks is None else marks).select(*MARK_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

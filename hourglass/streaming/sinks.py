@@ -1,66 +1,51 @@
-"""Idempotent table writes for micro-batches: keyed upserts and de-duplicated appends.
+"""Table writes for micro-batches that may be stopped and written again.
 
-Plain Parquet tables have no MERGE, so an upsert rewrites only the
-partitions a batch touches, with dynamic partition overwrite.  The merged
-partitions are checkpointed to the shared work folder first, so the write
-no longer reads the files it replaces.
+Plain Parquet tables have no MERGE.  A keyed table is therefore kept as the
+rows that each micro-batch changed, in a folder of the batch's own, and
+reading it takes the newest row of every key.  No batch touches what another
+wrote, and a replayed batch replaces only itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from hourglass.session import work_root
 from hourglass.sources.tables import read_existing
 
 
-def read_if_exists(batch: DataFrame, target: str) -> DataFrame | None:
-    return read_existing(batch.sparkSession, target, batch.schema)
+def progress_folder(target: str) -> str:
+    """Where a keyed table's stream keeps its progress: inside the table, since its batch numbers name the table's folders."""
+    return f"{target.rstrip('/')}/_progress"
 
 
-def _touched(batch: DataFrame, partition: str) -> list:
-    # Distinct partition values of one micro-batch: a handful of months.
-    return [r[0] for r in batch.select(partition).distinct().collect()]
+def write_changes(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Store the rows that a micro-batch changed, each with its new absolute values."""
+    batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
 
 
-def upsert(batch: DataFrame, target: str, keys: list[str], partition: str) -> None:
-    """Make ``target`` hold the batch's rows for its keys, leaving other keys unchanged.
-
-    Rows carry absolute values (not increments), so applying the same batch
-    twice gives the same table.
-    """
-    batch = batch.dropDuplicates(keys)
-    existing = read_if_exists(batch, target)
-    if existing is None:
-        batch.write.mode("overwrite").partitionBy(partition).parquet(target)
-        return
-    touched = _touched(batch, partition)
-    if not touched:
-        return
-    work_root(batch.sparkSession)
-    kept = existing.filter(F.col(partition).isin(touched)).join(batch.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(batch).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(target)
-    )
+def read_newest(spark: SparkSession, target: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest row of every key; no rows if nothing was written yet."""
+    changes = read_existing(spark, target, StructType([*schema.fields]).add("batch", LongType()))
+    if changes is None:
+        return spark.createDataFrame([], schema)
+    values = F.struct(*[c for c in schema.names if c not in keys])
+    return changes.groupBy(*keys).agg(F.max_by(values, "batch").alias("_newest")).select(*keys, "_newest.*").select(*schema.names)
 
 
 def append_new(batch: DataFrame, target: str, key: str, partition: str) -> None:
     """Append rows whose ``key`` is not yet in ``target`` (copies of a key are identical).
 
     Only the partitions the batch touches are read to find existing keys,
-    which works because copies of a key share their partition value.
+    which works because copies of a key share their partition value.  After a
+    stop in the middle of an append, the next run adds what is missing.
     """
     batch = batch.dropDuplicates([key])
-    existing = read_if_exists(batch, target)
+    existing = read_existing(batch.sparkSession, target, batch.schema)
     if existing is not None:
-        touched = _touched(batch, partition)
-        if not touched:
-            return
-        seen = existing.filter(F.col(partition).isin(touched)).select(key)
+        # Distinct partition values of one micro-batch: a handful of months.
+        touched = [row[0] for row in batch.select(partition).distinct().collect()]
+        seen = existing.filter(F.col(partition).isin(touched) | F.col(partition).isNull()).select(key)
         batch = batch.join(seen, key, "left_anti")
     batch.write.mode("append").partitionBy(partition).parquet(target)

@@ -14,7 +14,7 @@ from tests.support import spark_rows
 
 
 def _land(df, landing):
-    df.coalesce(1).write.mode("append").parquet(landing)
+    df.write.mode("append").parquet(landing)
 
 
 def test_monthly_metrics_stream_survives_restart(spark, tmp_path):
@@ -31,12 +31,12 @@ def test_monthly_metrics_stream_survives_restart(spark, tmp_path):
         ("2025-12", "M2", "Bo", "QA", "Part", dict(effective_work_hour="5"), dt.datetime(2026, 4, 3)),
         ("bad", "M3", "Cy", "QA", "Full", dict(effective_work_hour="5"), dt.datetime(2026, 4, 3)),
     ]
-    landing, target, ckpt = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "ckpt")
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
     _land(fx.log(spark, first), landing)
-    jobs.stream_monthly_metrics(spark, landing, target, ckpt)
+    jobs.stream_monthly_metrics(spark, landing, target)
     _land(fx.log(spark, late), landing)
-    jobs.stream_monthly_metrics(spark, landing, target, ckpt)
-    jobs.stream_monthly_metrics(spark, landing, target, ckpt)
+    jobs.stream_monthly_metrics(spark, landing, target)
+    jobs.stream_monthly_metrics(spark, landing, target)
     expected = monthly_metric_sums(kept_rows(fx.log(spark, first + late), 2026))
     got = jobs.read_monthly_metrics(spark, target)
     assert spark_rows(got) == spark_rows(expected.select(*got.columns))
@@ -65,12 +65,12 @@ MARKS_LATE = [
 
 
 def test_active_days_stream_applies_late_corrections(spark, tmp_path):
-    landing, target, ckpt = str(tmp_path / "landing"), str(tmp_path / "target"), str(tmp_path / "ckpt")
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
     _land(_marks(spark, MARKS_EARLY), landing)
-    jobs.stream_active_days(spark, landing, target, ckpt)
+    jobs.stream_active_days(spark, landing, target)
     _land(_marks(spark, MARKS_LATE), landing)
-    jobs.stream_active_days(spark, landing, target, ckpt)
-    jobs.stream_active_days(spark, landing, target, ckpt)
+    jobs.stream_active_days(spark, landing, target)
+    jobs.stream_active_days(spark, landing, target)
     got = {(r.qai_id, r.month.month): (r.active_days, r.office_hours) for r in jobs.read_active_days(spark, target).collect()}
     latest = latest_marks(_marks(spark, MARKS_EARLY + MARKS_LATE))
     expected = {
@@ -95,3 +95,24 @@ def test_marks_ingest_keeps_each_mark_once(spark, tmp_path):
     assert got.count() == 7
     expected = _marks(spark, MARKS_EARLY + MARKS_LATE).dropDuplicates(["mark_id"])
     assert spark_rows(got) == spark_rows(expected.select(*got.columns))
+
+
+def test_a_batch_stopped_while_writing_is_written_again(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), tmp_path / "target"
+    for rows in (MARKS_EARLY, MARKS_LATE):
+        _land(_marks(spark, rows), landing)
+        jobs.stream_active_days(spark, landing, str(target))
+    expected = spark_rows(jobs.read_active_days(spark, str(target)))
+    # As after a stop in the second batch: its files are not all there and it was not committed.
+    for part in [*(target / "batch=1").glob("*part-*"), *(target / "_progress/commits").glob("*1*")]:
+        part.unlink()
+    assert spark_rows(jobs.read_active_days(spark, str(target))) != expected
+    jobs.stream_active_days(spark, landing, str(target))
+    assert spark_rows(jobs.read_active_days(spark, str(target))) == expected
+
+
+def test_tables_that_no_batch_reached_are_empty(spark, tmp_path):
+    target = str(tmp_path / "none")
+    assert jobs.read_monthly_metrics(spark, target).isEmpty()
+    assert jobs.read_active_days(spark, target).isEmpty()
+    assert jobs.read_marks(spark, target).isEmpty()
