@@ -98,18 +98,21 @@ def build_breakdown(report_metrics: DataFrame, activity: DataFrame) -> DataFrame
     )
 
 
-def build_summary(monthly: DataFrame, activity: DataFrame, hours_per_day: int = HOURS_PER_DAY) -> DataFrame:
+def build_summary(
+    monthly: DataFrame, activity: DataFrame, hours_per_day: int = HOURS_PER_DAY, minutes_divisor: float = 1.0
+) -> DataFrame:
     """Five measures per identity, matching sheet row and month; all-zero months dropped.
 
     ``monthly`` is the identity-month aggregate; ``activity`` has one row per
-    sheet row with ``days``, a map month -> active days.
+    sheet row with ``days``, a map month -> active days.  Production and other
+    hours are sums of minutes over ``minutes_divisor``.
     """
 
     def add(cols):
         total = F.col(cols[0])
         for c in cols[1:]:
             total = total + F.col(c)
-        return total
+        return total / F.lit(float(minutes_divisor))
 
     per_identity = monthly.groupBy(*IDENTITY).agg(
         F.map_from_entries(

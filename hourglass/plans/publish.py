@@ -24,7 +24,7 @@ from hourglass.plans.monthly_report import (
 from hourglass.schema import DEFAULT_YEAR, IDENTITY, LOG_COLUMNS, LOG_REQUIRED, METRIC_COLUMNS, SHEET_REQUIRED
 from hourglass.session import fresh_path
 from hourglass.sources import tables
-from hourglass.sources.sheets import missing_columns, overwrite_table, read_grid, read_output, same_location
+from hourglass.sources.sheets import missing_columns, overwrite_table, read_grid, read_output, same_location, with_column_names
 
 CLEAN_COLUMNS = ["submitted_at", "month", *IDENTITY, "project", "work_day", *METRIC_COLUMNS, "remarks"]
 
@@ -58,12 +58,18 @@ def run_monthly_report(
     year: int = DEFAULT_YEAR,
     fmt: str = "parquet",
     input_paths: tuple[str, ...] = (),
+    minutes_divisor: float = 1.0,
 ) -> tuple[DataFrame, DataFrame]:
     """The monthly run: validate, build the breakdown and the summary, then write both.
 
     The identity-month aggregate feeds both outputs, so it is persisted once
     (executor memory and disk; lost blocks are recomputed from the log).
+
+    Both inputs may come straight from ``read_grid``, with the sheets' own
+    headers and days such as ``1/5/2026``.  The summary's production and other
+    hours are sums of minutes over ``minutes_divisor``; 60 makes them hours.
     """
+    sheet, log = with_column_names(sheet), with_column_names(log)
     for out in (breakdown_target, summary_target):
         if any(same_location(out, p) for p in input_paths):
             raise DataValidationError(f"refusing to overwrite input {out!r}")
@@ -74,7 +80,7 @@ def run_monthly_report(
         failed.append("sheet_missing_columns")
     if missing_columns(log, LOG_REQUIRED):
         failed.append("log_missing_columns")
-    layout = SheetLayout.of(sheet)
+    layout = SheetLayout.of(sheet, styles=("d_ymd", "slash"))
     if not layout.day_columns:
         failed.append("sheet_date_columns")
     if not failed and counted_rows(sheet).isEmpty():
@@ -87,7 +93,7 @@ def run_monthly_report(
             raise DataValidationError("input checks failed: log_rows_in_year")
         months = report_months(monthly)
         breakdown = build_breakdown(build_report_metrics(monthly, months), build_activity_table(sheet, layout))
-        summary = build_summary(monthly, activity_rows(sheet, layout))
+        summary = build_summary(monthly, activity_rows(sheet, layout), minutes_divisor=minutes_divisor)
         overwrite_table(breakdown, breakdown_target, fmt)
         overwrite_table(summary, summary_target, fmt)
     finally:

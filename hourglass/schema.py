@@ -78,6 +78,13 @@ D_RESOURCE_TYPE = "Resource Type"
 D_RESOURCE_ALLOCATION = "Resource Allocation"
 D_IDENTITY = [D_QAI_ID, D_FULL_NAME, D_RESOURCE_TYPE, D_RESOURCE_ALLOCATION]
 BREAKDOWN_ID_COLUMNS = [D_QAI_ID, D_FULL_NAME, D_JOINING_DATE, D_RESOURCE_TYPE, D_RESOURCE_ALLOCATION]
+# How the two input sheets head the columns that the monthly run reads.
+SHEET_HEADERS = {
+    "REPORT_MONTH": "report_month",
+    D_JOINING_DATE: "joining_date",
+    **dict(zip(D_IDENTITY, IDENTITY)),
+    **{display: name for name, display in METRICS},
+}
 ACTIVE_DAYS_SUFFIX = " Active Days"
 OFFICE_HOURS_SUFFIX = " Active Days Office Hours"
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.errors import DataValidationError
+from hourglass.schema import SHEET_HEADERS
 
 LOG = logging.getLogger(__name__)
 
@@ -61,6 +62,12 @@ def read_grid(spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool
     return df
 
 
+def with_column_names(df: DataFrame) -> DataFrame:
+    """A sheet's table under this library's column names; a table that has a name already keeps its columns."""
+    names = {shown: name for shown, name in SHEET_HEADERS.items() if name not in df.columns}
+    return df.toDF(*[names.get(c, c) for c in df.columns])
+
+
 def missing_columns(df: DataFrame, required: list[str]) -> list[str]:
     """Required names absent from the table, compared exactly (case and padding count)."""
     present = set(df.columns)

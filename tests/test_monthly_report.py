@@ -9,6 +9,7 @@ from hourglass.operators.timelog import kept_rows, monthly_metric_sums, quaranti
 from hourglass.plans import monthly_report as mr
 from hourglass.plans.publish import run_monthly_report
 from hourglass.schema import SUMMARY_COLUMNS
+from hourglass.schema import LOG_COLUMNS
 from tests import fixtures as fx
 
 
@@ -160,3 +161,29 @@ def test_breakdown_round_trips_through_a_csv_export(spark, tmp_path):
     # A text export cannot tell a missing joining date from a blank one.
     expected = [r[:2] + ("" if r[2] is None else r[2],) + r[3:] for r in fx.EXPECTED_SUMMARY]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("divisor", [1, 60])
+def test_run_on_exported_sheets(spark, tmp_path, divisor):
+    import csv
+
+    from hourglass.schema import LOG_REQUIRED, SHEET_HEADERS
+    from hourglass.sources.sheets import read_grid
+
+    def export(name, header, rows):
+        with open(tmp_path / name, "w", newline="") as out:
+            csv.writer(out).writerows([header, *rows])
+        return read_grid(spark, str(tmp_path / name))
+
+    shown = {column: header for header, column in SHEET_HEADERS.items()}
+    # Free text as people type it: quotes, commas and line breaks (made up for the test).
+    note = 'said "hi", left\nearly'
+    days = ["12/31/2025", "1/5/2026", "01/06/2026", "2/2/2026", "2/30/2026"]
+    sheet = export(
+        "sheet.csv", ["QAI ID", "Joining Date", "Team,\nshift", *days], [(r[0], r[1], note, *r[3:]) for r in fx.SHEET_ROWS]
+    )
+    entries = [dict(zip(LOG_COLUMNS, fx.log_row(*r))) for r in fx.REPORT_ROWS]
+    log = export("log.csv", ["Notes", *[shown[c] for c in LOG_REQUIRED]], [(note, *[e[c] for c in LOG_REQUIRED]) for e in entries])
+    _, summary = run_monthly_report(spark, sheet, log, str(tmp_path / "b"), str(tmp_path / "s"), minutes_divisor=divisor)
+    expected = [(*r[:7], r[7] / divisor, r[8] / divisor, *r[9:]) for r in fx.EXPECTED_SUMMARY]
+    assert sorted(map(tuple, summary.collect()), key=repr) == sorted(expected, key=repr)
