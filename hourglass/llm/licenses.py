@@ -1,12 +1,9 @@
-"""Find licence notices in documents by MinHash over text windows, verified by shingle containment.
+"""Find licence notices in documents by the share of their shingles that a document holds.
 
-Lines are cut into overlapping windows of words, and so are the notices looked
-for.  Each window has ``BANDS`` MinHash values of its five-word shingles, one per
-band; a document's window retrieves a notice when they agree in any band.
-Windows of Jaccard similarity s meet with probability 1 - (1 - s) ** BANDS, that
-is always for a notice on a line of its own and in 99.6 % of cases at s = 0.5.
-A retrieved notice is reported if the document holds enough of its shingles.
-Everything runs as column expressions.
+Documents and notices are taken as runs of five words, across line ends.  Every
+run of a document is looked up among those of all notices, so a notice is found
+wherever it stands and however it is wrapped.  Everything runs as column
+expressions.
 """
 
 from __future__ import annotations
@@ -14,11 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.session import materialize
-
 SHINGLE = 5
-WINDOW = 24  # words
-BANDS = 8
 CONTAINMENT = 0.75
 
 # Standard notices by SPDX identifier.
@@ -47,19 +40,6 @@ def shingle_hashes(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE))))
 
 
-def windows(hashes: Column, step: int) -> Column:
-    """Overlapping runs of shingle hashes, each those of ``WINDOW`` words; the last one reaches the end."""
-    width = WINDOW - SHINGLE + 1
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - width + step, F.lit(1)), F.lit(step))
-    return F.when(F.size(hashes) > 0, F.transform(starts, lambda i: F.slice(hashes, i, width)))
-
-
-def bands(hashes: Column) -> Column:
-    """One MinHash value per band: the least hash after flipping the band's own bits."""
-    least = lambda mask: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask))))
-    return F.array(*[least(b * 0x1F83D9ABFB41BD6B % (1 << 63)) for b in range(BANDS)])
-
-
 def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = CONTAINMENT) -> DataFrame:
     """Licence notices in ``docs`` (``doc_id``, ``text``).
 
@@ -71,24 +51,14 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, contai
     notices = NOTICES if notices is None else notices
     spark = docs.sparkSession
     known = spark.createDataFrame(list(notices.items()), "license string, notice string").withColumn("tokens", words(F.col("notice")))
-    known = known.withColumn("known", F.array_distinct(shingle_hashes(F.col("tokens"))))
-    keys = (
-        known.select("license", "known", F.explode_outer(windows(F.col("known"), 1)).alias("window"))
-        .select("license", "known", F.explode_outer(bands(F.col("window"))).alias("band"))
-        .dropna()
-        .distinct()
-    )
+    known = known.select("license", F.array_distinct(shingle_hashes(F.col("tokens"))).alias("known")).dropna()
+    values = [r[0] for r in known.select(F.explode("known")).distinct().collect()]  # one per word of the given notices
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    # Outer forms and steps by column keep the planner from repeating a step for every use of its result.
-    lines = texts.select("doc_id", F.explode_outer(F.split("text", "\n")).alias("line")).withColumn("tokens", words(F.col("line")))
-    hashed = lines.select("doc_id", shingle_hashes(F.col("tokens")).alias("hashes"))
-    signed = hashed.select("doc_id", F.explode_outer(F.transform(windows(F.col("hashes"), WINDOW // 2), bands)).alias("bands"))
-    values = [r[0] for r in keys.select("band").distinct().collect()]  # BANDS values per window of the given notices
     if not values:
         return texts.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("contained")).limit(0)
-    met = signed.filter(F.exists("bands", lambda b: b.isin(values))).select("doc_id", F.explode("bands").alias("band"))
-    candidates = materialize(met.join(F.broadcast(keys), "band").select("doc_id", "license", "known").distinct(), "license-candidates")
-    whole = texts.join(candidates.select("doc_id").distinct(), "doc_id").select("doc_id", words(F.col("text")).alias("tokens"))
-    whole = whole.select("doc_id", shingle_hashes(F.col("tokens")).alias("hashes"))
-    share = F.size(F.array_intersect("known", "hashes")) / F.size("known")
-    return candidates.join(whole, "doc_id").select("doc_id", "license", share.alias("contained")).filter(F.col("contained") >= containment)
+    # Steps by column and the outer form keep the planner from repeating a step for every use of its result.
+    hashed = texts.select("doc_id", words(F.col("text")).alias("tokens")).select("doc_id", shingle_hashes(F.col("tokens")).alias("hashes"))
+    held = F.filter("hashes", lambda h: h.isin(values))
+    holders = hashed.select("doc_id", F.explode_outer(F.array(held)).alias("held")).filter(F.size("held") > 0)
+    share = F.size(F.array_intersect("known", "held")) / F.size("known")
+    return holders.crossJoin(F.broadcast(known)).select("doc_id", "license", share.alias("contained")).filter(F.col("contained") >= containment)

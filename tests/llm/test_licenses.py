@@ -1,6 +1,7 @@
 """Licence notices in made-up texts."""
 
 import random
+import textwrap
 
 from hourglass.llm.licenses import NOTICES, find_licenses
 from tests.llm.samples import words
@@ -16,6 +17,18 @@ def test_finds_notices_and_nothing_else(spark):
     assert expected <= found and {i for i, _ in found} == {i for i, _ in expected}
 
 
+def test_finds_notices_inside_lines_and_wrapped(spark):
+    rng, rows, expected = random.Random(3), [], set()
+    for k in range(20):
+        for n, (name, notice) in enumerate(NOTICES.items()):
+            inside = " ".join(words(rng, 45) + [notice] + words(rng, 45))
+            for i, text in enumerate((inside, textwrap.fill(inside, 60), "\n".join(inside.split()))):
+                rows.append((1000 * k + 10 * n + i, text))
+                expected.add((rows[-1][0], name))
+    found = {(r[0], r[1]) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r[2] == 1}
+    assert expected <= found
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License")], "doc_id long, text string")
     assert find_licenses(docs.limit(0)).collect() == []
