@@ -10,7 +10,8 @@ words themselves are compared.
 
 The benchmark's tables are sent to every task.  They are built from at most
 ``PATTERN_BYTES`` of benchmark text; a larger benchmark is searched in several
-passes of that size, whose findings are then merged per document.
+passes of that size over a numbered copy of the documents, whose findings are
+then merged per row.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.words import ALPHANUMERIC_WORDS, WordBlock, runs, word_blocks
+from hourglass.session import materialize
 
 WINDOW_WORDS = 10
 PATTERN_BYTES = 16_000_000
 
-_FOUND = "doc_id long, n_words long, hits array<int>, items array<string>"
+_FOUND = "row long, doc_id long, n_words long, hits array<int>, items array<string>"
 
 
 class WindowSet:
@@ -111,7 +113,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     """Where benchmark items occur in documents.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, A-Z
-    folded.  Returns per document ``doc_id``, ``n_words``, ``hits`` (ascending
+    folded.  Returns per row of ``docs`` its ``doc_id``, ``n_words``, ``hits`` (ascending
     positions of words inside an occurrence) and ``items`` (the occurring items'
     ids as sorted strings).  Null and empty texts have no words; items without
     words or id occur nowhere.  Extra columns are ignored.
@@ -119,7 +121,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // PATTERN_BYTES
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if passes > 1:  # computed anew, rows could have other numbers
+        docs = materialize(docs, "numbered-documents")
     share = F.pmod(F.xxhash64("text"), F.lit(passes))
     found = None
     for k in range(passes):
@@ -127,9 +131,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
         one = docs.mapInArrow(_searcher(docs.sparkSession.sparkContext.broadcast(window_sets(rows, window))), _FOUND)
         found = one if found is None else found.union(one)
     if passes == 1:
-        return found
+        return found.drop("row")
     together = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), together("hits"), together("items"))
+    return found.groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"), together("hits"), together("items")).drop("row")
 
 
 def _searcher(tables):
@@ -139,7 +143,7 @@ def _searcher(tables):
             counts = np.zeros(n, dtype=np.int64)
             hits: list[np.ndarray] = [np.empty(0, np.int32)] * n
             items: list[list[str]] = [[]] * n
-            for block in word_blocks(batch.column(1), ALPHANUMERIC_WORDS):
+            for block in word_blocks(batch.column(2), ALPHANUMERIC_WORDS):
                 counts[block.first : block.first + len(block.bounds) - 1] = np.diff(block.bounds)
                 found: dict[int, set[str]] = defaultdict(set)
                 covered = np.zeros(len(block.hashes), dtype=bool)
@@ -152,8 +156,8 @@ def _searcher(tables):
                     hits[block.first + i] = np.flatnonzero(covered[a:b]).astype(np.int32)
                     items[block.first + i] = sorted(ids)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "hits", "items"],
+                [batch.column(0), batch.column(1), pa.array(counts), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
+                names=["row", "doc_id", "n_words", "hits", "items"],
             )
 
     return search

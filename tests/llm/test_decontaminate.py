@@ -45,6 +45,18 @@ def test_matches_every_window_at_every_place(spark, monkeypatch):
     assert sorted(map(tuple, decontaminate.find_benchmark_text(*tables).collect())) == expected
 
 
+def test_one_row_per_input_row_however_large_the_benchmark(spark, monkeypatch):
+    items = [(i, " ".join(words(random.Random(i), 20))) for i in range(8)]
+    docs = [(1, items[0][1]), (1, items[0][1]), (1, items[1][1]), (None, items[2][1]), (None, "a b"), (None, None)]
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = lambda: sorted((tuple(r) for r in decontaminate.find_benchmark_text(*tables).collect()), key=str)
+    hits = list(range(20))
+    expected = [(1, 20, hits, ["0"]), (1, 20, hits, ["0"]), (1, 20, hits, ["1"]), (None, 20, hits, ["2"]), (None, 2, [], []), (None, 0, [], [])]
+    assert found() == sorted(expected, key=str)
+    monkeypatch.setattr(decontaminate, "PATTERN_BYTES", 100)  # several passes
+    assert found() == sorted(expected, key=str)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id long, text string")
