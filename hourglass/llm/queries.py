@@ -7,14 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import warc
+from hourglass.llm import manifest, warc
 from hourglass.llm.decontaminate import find_benchmark_text
 from hourglass.llm.language import identify_languages
 from hourglass.llm.licenses import find_licenses
 from hourglass.llm.line_dedup import remove_repeated_passages
+from hourglass.llm.mixing import mix_sources
 from hourglass.llm.ngram_join import ngram_join
 from hourglass.llm.packing import pack
 from hourglass.llm.quality import score_quality
+from hourglass.llm.resampling import resample
 from hourglass.llm.vector_search import integer_vectors, search_top_k
 from hourglass.llm.wavelet import archive_tokens
 from hourglass.session import fresh_path
@@ -98,3 +100,35 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every fiftieth vector: the five others with the highest inner product, by exact search."""
     vectors = integer_vectors(read_table(spark, tables_dir, "embeddings"))
     return search_top_k(vectors, vectors.filter("id % 50 = 0"), 5)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many of its words the training mix takes; good documents are likelier to be drawn."""
+    docs = read_table(spark, tables_dir, "documents")
+    scores = score_quality(docs, read_table(spark, tables_dir, "labels"))
+    mix = mix_sources(docs, scores.select("doc_id", F.round("score", 3).alias("quality")))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its leaf in the dataset's manifest, a digest of its proof, and whether its text still verifies.
+
+    To show that changes are noticed, a fifth of the documents are verified with
+    their capital letters lowered.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    changed = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    to_change = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaf = lambda text: manifest.record_digest("doc_id", "source", "lang", "n_chars", text)
+    leaves = docs.select("doc_id", "source", leaf("text").alias("digest"), F.when(to_change, leaf(changed)).alias("changed"))
+    proofs = manifest.with_proofs(leaves, "source", "doc_id")
+    folded = manifest.folded(F.coalesce("changed", "digest"), F.col("steps"))
+    return proofs.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(manifest.proof(F.col("steps")).cast("binary"), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much it resembles the benchmark texts, and its rank if it is drawn."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
