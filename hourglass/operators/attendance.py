@@ -76,8 +76,10 @@ def counted_rows(sheet: DataFrame) -> DataFrame:
     return sheet.filter(clean_text("qai_id") != "")
 
 
-def attendance_long(sheet: DataFrame, layout: SheetLayout | None = None, inactive=DEFAULT_INACTIVE_STATUSES) -> DataFrame:
-    """One row per counted sheet row and day column: qai_id, header, day, status, active."""
+def attendance_long(
+    sheet: DataFrame, layout: SheetLayout | None = None, inactive=DEFAULT_INACTIVE_STATUSES, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per counted sheet row and day column: qai_id, header, day, status, active, and the columns in ``also``."""
     layout = layout or SheetLayout.of(sheet)
     # Cells are unpivoted by position; their headers and days are two constant arrays.
     cells = F.array(*[_q(c.header) for c in layout.day_columns])
@@ -85,9 +87,10 @@ def attendance_long(sheet: DataFrame, layout: SheetLayout | None = None, inactiv
     headers, days = constant([c.header for c in layout.day_columns]), constant([str(c.day) for c in layout.day_columns])
     return (
         counted_rows(sheet)
-        .select(clean_text("qai_id").alias("qai_id"), F.posexplode(cells).alias("_at", "status"))
+        .select(clean_text("qai_id").alias("qai_id"), *also, F.posexplode(cells).alias("_at", "status"))
         .select(
             "qai_id",
+            *also,
             F.get(headers, "_at").alias("header"),
             F.get(days.cast("array<date>"), "_at").alias("day"),
             F.coalesce("status", F.lit("")).alias("status"),

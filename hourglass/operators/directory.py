@@ -11,12 +11,13 @@ its last change.  Window partitions hold one member's changes only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.text import clean_text
 from hourglass.session import work_root
 from hourglass.sources.tables import read_existing
+from hourglass.sources.versions import current_version, replace_version
 
 ATTRIBUTES = ["full_name", "resource_type", "resource_allocation", "joining_date"]
 
@@ -95,16 +96,18 @@ def off_periods(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(spark, new_changes: DataFrame, change_log: str, directory_table: str) -> DataFrame:
+def merge_changes(spark: SparkSession, new_changes: DataFrame, change_log: str, directory_table: str) -> DataFrame:
     """Merge a batch of change records into the directory table keyed by qai_id.
 
     New records are appended to the change log unless their change_id is
-    already there, so applying a batch again has no effect, and a
-    batch whose run stopped half way is completed by applying it again.  Only members
+    already there, so applying a batch again has no effect.  Only members
     touched by the batch are refolded from their full change history (late,
     out-of-order records included); deleted members drop out of the table,
-    other members' rows are kept as they are.  The new directory is
-    checkpointed to the shared work folder before it replaces the old one.
+    other members' rows are kept as they are.
+
+    The directory is replaced as a whole, so a batch whose run stopped at any
+    point leaves the table as it was, and applying it again completes it.
+    Read the table with ``read_directory``.
     """
     work_root(spark)
     columns = ["change_id", "qai_id", *ATTRIBUTES, "op", "changed_at"]
@@ -117,8 +120,14 @@ def merge_changes(spark, new_changes: DataFrame, change_log: str, directory_tabl
         touched, clean_text(F.col("qai_id")) == F.col("_tid"), "left_semi"
     )
     refolded = current(history_of_touched)
-    old = read_existing(spark, directory_table, refolded.schema)
+    old = read_directory(spark, directory_table)
     if old is not None:
         refolded = old.join(touched, old["qai_id"] == F.col("_tid"), "left_anti").unionByName(refolded)
-    refolded.checkpoint().write.mode("overwrite").parquet(directory_table)
-    return spark.read.schema(refolded.schema).parquet(directory_table)
+    replace_version(spark, directory_table, lambda folder: refolded.write.mode("overwrite").parquet(folder))
+    return read_directory(spark, directory_table)
+
+
+def read_directory(spark: SparkSession, directory_table: str) -> DataFrame | None:
+    """The directory as last merged, or None if nothing was merged yet."""
+    folder = current_version(spark, directory_table)
+    return None if folder is None else spark.read.parquet(folder)

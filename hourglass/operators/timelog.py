@@ -93,6 +93,12 @@ def sum_metrics(metrics: list[str] = METRIC_COLUMNS) -> list[Column]:
     return [nan_to_zero(F.sum(m)).alias(m) for m in metrics]
 
 
+def fingerprint(columns: list[str] = LOG_COLUMNS) -> Column:
+    """128 bits that equal rows share and different rows do not, but for a chance of about one in 10^14 among 10^12 rows."""
+    absent = F.concat(*[F.isnull(c).cast("int").cast("string") for c in columns])
+    return F.struct(F.xxhash64(absent, *columns).alias("a"), F.xxhash64(F.lit(1), *columns[::-1], absent).alias("b"))
+
+
 def monthly_metric_sums(kept: DataFrame) -> DataFrame:
     """One row per identity and month with the 16 metric sums.
 
@@ -102,6 +108,29 @@ def monthly_metric_sums(kept: DataFrame) -> DataFrame:
     return kept.groupBy(*IDENTITY, "month").agg(*sum_metrics())
 
 
+def audited_sums(log: DataFrame, year: int | None) -> DataFrame:
+    """The monthly metric sums and, from the same pass over the log, what became of every row.
+
+    One row per identity and month with ``entries`` (its log rows), the 16 sums
+    and a null ``reason``; and one row per drop reason with its ``entries`` and
+    nothing else.  As counts are part of the result, a task that runs twice does
+    not count its rows twice.
+    """
+    trimmed = all_columns(log).select(*[clean_text(c).alias(c) for c in [*IDENTITY, "report_month"]], *METRIC_COLUMNS)
+    staged = trimmed.withColumn("month", parse_report_month("report_month", trimmed=True))
+    reasoned = staged.withColumn("reason", _reason(F.col("qai_id"), F.col("report_month"), F.col("month"), year))
+    kept = lambda value: F.when(F.col("reason").isNull(), value)
+    return (
+        reasoned.select(
+            "reason",
+            *[kept(F.col(c)).alias(c) for c in [*IDENTITY, "month"]],
+            *[kept(to_metric(c)).alias(c) for c in METRIC_COLUMNS],
+        )
+        .groupBy(*IDENTITY, "month", "reason")
+        .agg(F.count("*").alias("entries"), *sum_metrics())
+    )
+
+
 def member_month_hours(kept: DataFrame, metric: str = "effective_work_hour") -> DataFrame:
     """Per trimmed id and month over all its identities: a metric's sum (NaN as 0)."""
     return kept.groupBy("qai_id", "month").agg(nan_to_zero(F.sum(metric)).alias("effective_hours"))

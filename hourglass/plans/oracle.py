@@ -1,6 +1,6 @@
 """Reference SQL statements by job name, gathered from the job modules."""
 
-from hourglass.plans import audits, directory, marks, member_analytics, monthly_report, scoring
+from hourglass.plans import audits, directory, hours, marks, member_analytics, member_mart, monthly_report, runs, scoring
 from hourglass.streaming import jobs as streaming_jobs
 
 ORACLE_SQL = {
@@ -58,6 +58,12 @@ ORACLE_SQL = {
     "kept_log_rows": monthly_report.KEPT_LOG_ROWS_SQL,
     "clean_log_table": monthly_report.CLEAN_LOG_TABLE_SQL,
     "identity_clusters": scoring.IDENTITY_CLUSTERS_SQL,
+    "published_figures_history": runs.PUBLISHED_FIGURES_HISTORY_SQL,
+    "incremental_monthly_run": runs.INCREMENTAL_MONTHLY_RUN_SQL,
+    "lost_hours_recovery": hours.LOST_HOURS_RECOVERY_SQL,
+    "time_by_activity": hours.TIME_BY_ACTIVITY_SQL,
+    "member_month_mart": member_mart.MEMBER_MONTH_MART_SQL,
+    "timesheet_reminders": streaming_jobs.TIMESHEET_REMINDERS_SQL,
     "streaming_monthly_metrics": monthly_report.MONTHLY_METRIC_SUMS_SQL,
     "streaming_active_days": streaming_jobs.STREAMING_ACTIVE_DAYS_SQL,
     "marks_ingest_dedup": streaming_jobs.MARKS_INGEST_DEDUP_SQL,

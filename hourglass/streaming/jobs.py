@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from hourglass.functions.dates import midnight_utc, parse_work_day
+from hourglass.functions.text import clean_text
 from hourglass.operators.marks import MARK_COLUMNS, is_active_mark
 from hourglass.operators.timelog import kept_rows, sum_metrics
 from hourglass.schema import DEFAULT_YEAR, HOURS_PER_DAY, IDENTITY, METRIC_COLUMNS, attendance_marks_schema, time_log_schema
@@ -16,6 +18,8 @@ from hourglass.streaming.sinks import append_new, progress_folder, read_newest,
 
 # Landed files taken per micro-batch at most.
 FILES_PER_BATCH = 1000
+# Days that members have for logging a day's time before they are reminded.
+WAIT_DAYS = 3
 
 MONTHLY_METRICS = T.StructType(
     [
@@ -24,6 +28,14 @@ MONTHLY_METRICS = T.StructType(
         *[T.StructField(c, T.DoubleType()) for c in METRIC_COLUMNS],
     ]
 )
+REMINDERS = T.StructType(
+    [
+        T.StructField("qai_id", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("due_at", T.TimestampType()),
+        T.StructField("due", T.BooleanType()),
+    ]
+)
 LATEST_MARKS = T.StructType(
     [
         T.StructField("qai_id", T.StringType()),
@@ -94,6 +106,39 @@ def stream_active_days(
     return _keep_current(days, target, wait)
 
 
+def stream_reminders(
+    spark: SparkSession,
+    marks_landing: str,
+    log_landing: str,
+    target: str,
+    wait_days: int = WAIT_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
+    wait: bool = True,
+) -> StreamingQuery:
+    """Keep reminders current for members who were present on a day but logged no time for it by the deadline.
+
+    A day's deadline is 00:00 UTC ``wait_days`` days later; marks and entries made
+    from then on change nothing.  Both feeds meet in one running aggregate per
+    member and day: the latest mark, and whether an entry was in time.  It comes
+    out the same whatever arrives first, so a late file can still withdraw a
+    reminder.  For that reason state is kept for good, one small row per member
+    and day.  Read the reminders with ``read_reminders``.
+    """
+    deadline = lambda day: midnight_utc(F.date_add(day, wait_days))
+    marks = _source(spark, marks_landing, attendance_marks_schema(), files_per_batch).select(
+        clean_text("qai_id").alias("qai_id"), F.col("mark_date").alias("day"),
+        F.struct("recorded_at", "mark_id", is_active_mark("status").alias("active")).alias("mark"), F.lit(False).alias("logged"),
+    ).filter(F.col("mark.recorded_at") < deadline("day"))
+    log = _source(spark, log_landing, time_log_schema(), files_per_batch)
+    entries = log.select(
+        clean_text("qai_id").alias("qai_id"), parse_work_day("work_date").alias("day"),
+        F.lit(None).cast(marks.schema["mark"].dataType).alias("mark"), F.lit(True).alias("logged"), "submitted_at",
+    ).filter(F.col("day").isNotNull() & (F.col("submitted_at").isNull() | (F.col("submitted_at") < deadline("day")))).drop("submitted_at")
+    days = marks.union(entries).filter("qai_id != ''").groupBy("qai_id", "day").agg(F.max("mark").alias("mark"), F.max("logged").alias("logged"))
+    due = F.coalesce(F.col("mark.active"), F.lit(False)) & ~F.col("logged")
+    return _keep_current(days.select("qai_id", "day", deadline("day").alias("due_at"), due.alias("due")), target, wait)
+
+
 def stream_marks_ingest(
     spark: SparkSession,
     landing: str,
@@ -127,6 +172,11 @@ def read_active_days(spark: SparkSession, target: str, hours_per_day: int = HOUR
     return counts.withColumn("office_hours", F.col("active_days") * F.lit(hours_per_day).cast("long"))
 
 
+def read_reminders(spark: SparkSession, target: str) -> DataFrame:
+    """The reminders that stand: one row per member and day, with the deadline that passed."""
+    return read_newest(spark, target, REMINDERS, ["qai_id", "day"]).filter("due").drop("due")
+
+
 def read_marks(spark: SparkSession, target: str) -> DataFrame:
     """The ingested feed; no rows if nothing was written yet."""
     marks = read_existing(spark, target, attendance_marks_schema())
@@ -150,3 +200,15 @@ FROM r WHERE rn = 1 GROUP BY 1, 2
 MARKS_INGEST_DEDUP_SQL = """
 SELECT DISTINCT mark_id, qai_id, mark_date, status, source, recorded_at FROM attendance_marks
 """
+
+TIMESHEET_REMINDERS_SQL = f"""
+WITH due AS (SELECT DISTINCT {_sql.utrim('qai_id')} AS qai_id, mark_date AS day, status, recorded_at, mark_id,
+                    CAST(mark_date + INTERVAL {WAIT_DAYS} DAY AS TIMESTAMP) AS due_at FROM attendance_marks),
+latest AS (SELECT *, row_number() OVER (PARTITION BY qai_id, day ORDER BY recorded_at DESC, mark_id DESC) AS n
+           FROM due WHERE recorded_at < due_at AND qai_id <> ''),
+logged AS (SELECT {_sql.utrim('qai_id')} AS qai_id, {_sql.work_day_of(_sql.utrim('work_date'))} AS day, submitted_at FROM time_log)
+SELECT qai_id, day, due_at FROM latest
+WHERE n = 1 AND status IS NOT NULL AND lower({_sql.utrim('status')}) NOT IN ('', 'unavailable')
+  AND NOT EXISTS (SELECT 1 FROM logged l WHERE l.qai_id = latest.qai_id AND l.day = latest.day
+                  AND (l.submitted_at IS NULL OR l.submitted_at < latest.due_at))
+"""

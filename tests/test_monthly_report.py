@@ -104,28 +104,28 @@ def test_all_zero_summary_is_empty_with_columns(spark):
 
 
 def test_run_writes_both_outputs(spark, tmp_path):
-    b, s = run_monthly_report(spark, fx.sheet(spark), fx.log(spark), str(tmp_path / "b"), str(tmp_path / "s"))
+    b, s = run_monthly_report(spark, fx.sheet(spark), fx.log(spark), str(tmp_path / "out"))
     assert b.count() == 6 and len(b.columns) == 43
     assert sorted((tuple(r) for r in s.collect()), key=repr) == sorted(fx.EXPECTED_SUMMARY, key=repr)
 
 
 def test_run_stops_before_writing_when_no_rows_in_year(spark, tmp_path):
     with pytest.raises(DataValidationError):
-        run_monthly_report(spark, fx.sheet(spark), fx.log(spark), str(tmp_path / "b"), str(tmp_path / "s"), year=2030)
-    assert not (tmp_path / "b").exists() and not (tmp_path / "s").exists()
+        run_monthly_report(spark, fx.sheet(spark), fx.log(spark), str(tmp_path / "out"), year=2030)
+    assert not (tmp_path / "out").exists()
 
 
 def test_run_refuses_to_overwrite_an_input(spark, tmp_path):
     with pytest.raises(DataValidationError):
         run_monthly_report(
-            spark, fx.sheet(spark), fx.log(spark), str(tmp_path / "in"), str(tmp_path / "s"), input_paths=(str(tmp_path / "in"),)
+            spark, fx.sheet(spark), fx.log(spark), str(tmp_path / "in"), input_paths=(str(tmp_path / "in"),)
         )
 
 
 def test_run_fails_without_counted_sheet_rows(spark, tmp_path):
     sheet = fx.sheet(spark, [(" ", "", "x", "P", "P", "P", "P", "")])
     with pytest.raises(DataValidationError, match="sheet_counted_rows"):
-        run_monthly_report(spark, sheet, fx.log(spark), str(tmp_path / "b"), str(tmp_path / "s"))
+        run_monthly_report(spark, sheet, fx.log(spark), str(tmp_path / "out"))
 
 
 def test_no_date_header_is_an_error(spark):
@@ -184,6 +184,6 @@ def test_run_on_exported_sheets(spark, tmp_path, divisor):
     )
     entries = [dict(zip(LOG_COLUMNS, fx.log_row(*r))) for r in fx.REPORT_ROWS]
     log = export("log.csv", ["Notes", *[shown[c] for c in LOG_REQUIRED]], [(note, *[e[c] for c in LOG_REQUIRED]) for e in entries])
-    _, summary = run_monthly_report(spark, sheet, log, str(tmp_path / "b"), str(tmp_path / "s"), minutes_divisor=divisor)
+    _, summary = run_monthly_report(spark, sheet, log, str(tmp_path / "out"), minutes_divisor=divisor)
     expected = [(*r[:7], r[7] / divisor, r[8] / divisor, *r[9:]) for r in fx.EXPECTED_SUMMARY]
     assert sorted(map(tuple, summary.collect()), key=repr) == sorted(expected, key=repr)
