@@ -116,3 +116,40 @@ def test_tables_that_no_batch_reached_are_empty(spark, tmp_path):
     assert jobs.read_monthly_metrics(spark, target).isEmpty()
     assert jobs.read_active_days(spark, target).isEmpty()
     assert jobs.read_marks(spark, target).isEmpty()
+
+
+REMINDER_MARKS = [
+    (1, "M1", dt.date(2026, 1, 5), "IN", "kiosk", dt.datetime(2026, 1, 5, 9)),  # logged in time
+    (2, " M1", dt.date(2026, 1, 6), "IN", "kiosk", dt.datetime(2026, 1, 6, 9)),  # logged at the deadline: too late
+    (3, "M1", dt.date(2026, 1, 7), "IN", "kiosk", dt.datetime(2026, 1, 7, 9)),
+    (4, "M1", dt.date(2026, 1, 7), "unavailable", "manual", dt.datetime(2026, 1, 8)),  # corrected in time
+    (5, "M1", dt.date(2026, 1, 8), "IN", "kiosk", dt.datetime(2026, 1, 8, 9)),
+    (6, "M1", dt.date(2026, 1, 8), "unavailable", "manual", dt.datetime(2026, 1, 11)),  # corrected too late
+    (7, "M2", dt.date(2026, 1, 5), "IN", "kiosk", dt.datetime(2026, 1, 5, 9)),  # logged without a time
+    (8, " ", dt.date(2026, 1, 5), "IN", "kiosk", dt.datetime(2026, 1, 5, 9)),
+]
+REMINDER_ENTRIES = [
+    ("junk", " M1 ", "Ada", "QA", "Full", {}, dt.datetime(2026, 1, 7, 23, 59), "p", "1/5/2026"),
+    ("2026-01", "M1", "Ada", "QA", "Full", {}, dt.datetime(2026, 1, 9), "p", "2026-01-06"),
+    ("2026-01", "M2", "Bo", "QA", "Full", {}, None, "p", "2026-01-05"),
+]
+
+
+def test_reminders_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    marks, log = _marks(spark, REMINDER_MARKS), fx.log(spark, REMINDER_ENTRIES)
+    expected = [("M1", dt.date(2026, 1, 6)), ("M1", dt.date(2026, 1, 8))]
+    for name, steps in {"marks first": [(marks, None), (None, log)], "log first": [(None, log), (marks, None), (marks, log)]}.items():
+        folders = [str(tmp_path / name / part) for part in ("marks", "log", "target")]
+        for frame, folder in ((marks, folders[0]), (log, folders[1])):
+            _land(frame.limit(0), folder)
+        seen = []
+        for new_marks, new_log in steps:
+            if new_marks is not None:
+                _land(new_marks, folders[0])
+            if new_log is not None:
+                _land(new_log, folders[1])
+            jobs.stream_reminders(spark, *folders)
+            seen.append(sorted((r.qai_id, r.day) for r in jobs.read_reminders(spark, folders[2]).collect()))
+        assert seen[-1] == expected
+        if name == "marks first":  # in-time entries that arrive later withdraw what stood before
+            assert set(expected) < set(seen[0]) and ("M2", dt.date(2026, 1, 5)) in seen[0]
