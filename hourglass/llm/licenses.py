@@ -1,33 +1,26 @@
-"""Find licence notices in documents by the share of their shingles that a document holds.
+"""Find licence notices in documents: MinHash bands over overlapping windows retrieve them, exact shingles verify them.
 
-Documents and notices are taken as runs of five words, across line ends.  Every
-run of a document is looked up among those of all notices, so a notice is found
-wherever it stands and however it is wrapped.  Everything runs as column
-expressions.
+Texts and notices are runs of five words, across line ends.  A window takes
+``WINDOW`` consecutive runs, and one begins at every second of them.  In each band,
+hashed with a seed of its own, a window is known by its smallest hash.  A document
+window inside a copied notice equals one of the notice's windows, so all bands
+meet.  A notice of a single run shares one in ``WINDOW`` runs with two windows; at
+least one of ``BANDS`` bands meets in 99.7% of cases, and almost surely for longer
+ones.  Whatever is retrieved is then compared by all its runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.llm.license_texts import NOTICES
+
 SHINGLE = 5
+WINDOW = 4
+BANDS = 12
 CONTAINMENT = 0.75
 
-# Standard notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0-or-later": "either version 3 of the License, or (at your option) any later version",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
-
 
 def words(text: Column) -> Column:
     """Lower-case words; punctuation separates them."""
@@ -40,25 +33,57 @@ def shingle_hashes(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE))))
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, containment: float = CONTAINMENT) -> DataFrame:
-    """Licence notices in ``docs`` (``doc_id``, ``text``).
+def window_minima(hashes: str, band: int, step: int = 2) -> str:
+    """SQL for the smallest hash of every window in a band; the last windows may be shorter."""
+    members = ", ".join(f"get(band, i + {k})" for k in range(WINDOW))
+    # As a lambda's argument the band's hashes are computed once, not for each window.
+    return (f"flatten(transform(array(transform({hashes}, h -> xxhash64(h, {band}))), band -> "
+            f"transform(sequence(0, size(band) - 1, {step}), i -> least({members}))))")
+
+
+def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """Per notice: ``license``, its shingles (``known``), and those that no other licence's notice has (``own``)."""
+    table = spark.createDataFrame(list(notices), "license string, notice string").select(
+        F.monotonically_increasing_id().alias("number"), "license", F.array_distinct(shingle_hashes(words(F.col("notice")))).alias("known"),
+        shingle_hashes(words(F.col("notice"))).alias("ordered")).dropna()
+    licenses = table.select("license", F.explode("known").alias("h")).groupBy("h").agg(F.count_distinct("license").alias("n"))
+    own = table.select("number", F.explode("known").alias("h")).join(licenses.filter("n = 1"), "h").groupBy("number").agg(F.collect_set("h").alias("own"))
+    return table.join(own, "number", "left").withColumn("own", F.coalesce("own", F.array().cast("array<bigint>")))
 
-    Returns one row per document and notice found: ``doc_id``, ``license`` and
-    ``contained``, the share of the notice's shingles that the document has.
-    Null and empty texts have none.  ``notices`` maps names to texts and must be
-    a short list, as it becomes part of the plan.
+
+def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
+    """Licences whose notices stand in ``docs`` (``doc_id``, ``text``).
+
+    Returns one row per document and licence: ``doc_id``, ``license`` and
+    ``contained``, the share of a notice's shingles that the document has (of
+    several notices, the highest).  Licences that share wording are told apart by
+    what only one of them says: of that, too, ``containment`` must be there.
+
+    Null and empty texts have none; rows without an id count as one document.
+    ``notices`` lists licences and texts and must be short, as it becomes part of
+    the plan.
     """
-    notices = NOTICES if notices is None else notices
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(notices.items()), "license string, notice string").withColumn("tokens", words(F.col("notice")))
-    known = known.select("license", F.array_distinct(shingle_hashes(F.col("tokens"))).alias("known")).dropna()
-    values = [r[0] for r in known.select(F.explode("known")).distinct().collect()]  # one per word of the given notices
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
-    if not values:
+    known = notice_table(spark, NOTICES if notices is None else notices).collect()  # one row per given notice
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna(subset=["text"])
+    if not known:
         return texts.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("contained")).limit(0)
+    table = spark.createDataFrame(known)
+    minima = table.select("number", F.inline(F.array(*[
+        F.struct(F.lit(band).alias("band"), F.expr(window_minima("ordered", band, step=1)).alias("values")) for band in range(BANDS)
+    ]))).select("number", "band", F.explode("values").alias("value")).distinct()
+    by_band: dict[int, set[int]] = {}
+    for _, band, value in (places := minima.collect()):  # fewer than BANDS per word of the notices
+        by_band.setdefault(band, set()).add(value)
+
     # Steps by column and the outer form keep the planner from repeating a step for every use of its result.
     hashed = texts.select("doc_id", words(F.col("text")).alias("tokens")).select("doc_id", shingle_hashes(F.col("tokens")).alias("hashes"))
-    held = F.filter("hashes", lambda h: h.isin(values))
-    holders = hashed.select("doc_id", F.explode_outer(F.array(held)).alias("held")).filter(F.size("held") > 0)
-    share = F.size(F.array_intersect("known", "held")) / F.size("known")
-    return holders.crossJoin(F.broadcast(known)).select("doc_id", "license", share.alias("contained")).filter(F.col("contained") >= containment)
+    met = [f"filter({window_minima('hashes', band)}, m -> m IN ({', '.join(map(str, values))}))" for band, values in sorted(by_band.items())]
+    retrieved = hashed.filter("hashes IS NOT NULL").select("doc_id", "hashes", F.explode_outer(F.array(F.array_distinct(F.expr(f"concat({', '.join(met)})")))).alias("met"))
+    # All sizes of what is broadcast follow from the given notices.
+    numbers = spark.createDataFrame([(value, number) for number, _, value in places], "value long, number long").distinct()
+    candidates = retrieved.filter("size(met) > 0").select("doc_id", "hashes", F.explode("met").alias("value")).join(F.broadcast(numbers), "value")
+    share = lambda part: F.size(F.array_intersect(part, "hashes")) / F.size(part)
+    verified = candidates.join(F.broadcast(table), "number").withColumn("contained", share("known")).filter(
+        (F.col("contained") >= containment) & ((F.size("own") == 0) | (share("own") >= containment)))
+    return verified.groupBy("doc_id", "license").agg(F.max("contained").alias("contained"))
