@@ -117,7 +117,10 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
                 for headers, block in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                     kind, fields, payload = headers.get("warc-type"), None, block
                     if "msgtype" in headers.get("content-type", ""):
-                        payload = block[bytes(block[:65536]).find(b"\r\n\r\n") + 4 :]
+                        # The HTTP header is short as a rule; the whole block is searched only if it is not.
+                        end = bytes(block[:65536]).find(b"\r\n\r\n")
+                        end = bytes(block).find(b"\r\n\r\n") if end < 0 else end
+                        payload = block[end + 4 :] if end >= 0 else block[len(block) :]
                     elif headers.get("content-type") == "application/warc-fields":
                         fields = [tuple(x.strip() for x in line.split(":", 1)) for line in bytes(block).decode("utf-8", "replace").splitlines() if ":" in line]
                     digest = headers.get("warc-payload-digest", "").rpartition(":")[2] or None

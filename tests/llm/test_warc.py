@@ -35,6 +35,16 @@ def test_records_found_through_the_request_and_alone(spark):
     assert got["alone"]["response"] is None
 
 
+def test_long_and_missing_http_headers(spark, tmp_path):
+    block = b"HTTP/1.1 200 OK\r\nX-Note: " + b"n" * 70_000 + b"\r\n\r\nbody"
+    record = lambda name, content: (
+        f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nContent-Type: application/http;msgtype=response\r\n"
+        f"Content-Length: {len(content)}\r\n\r\n").encode() + content + b"\r\n\r\n"
+    (tmp_path / "long.warc").write_bytes(record("long", block) + record("cut", b"HTTP/1.1 200 OK"))
+    got = {r["record_id"]: (r["payload_bytes"], bytes(r["payload"])) for r in warc.read_records(spark, str(tmp_path)).collect()}
+    assert got == {"long": (4, b"body"), "cut": (0, b"")}
+
+
 def test_empty_table(spark):
     path = fresh_path(spark, "captures")
     warc.write_captures(spark.createDataFrame([], "page_id long, url string, html string"), path)
