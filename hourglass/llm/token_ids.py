@@ -21,6 +21,9 @@ REMEMBERED_PIECES = 350_000
 _IRREGULAR = re.compile(r" (?:\s|\Z)")
 _BLANK_RUN = re.compile(r"\s\s|\A\s|\s\Z")
 _BEYOND_LATIN = "\u0250"
+# Characters that blank-separated lower-case pieces cannot stand for: beyond Latin, separators of data that are
+# white space to Python alone, and a capital that becomes two characters.
+_UNUSUAL = re.compile("[^\x00-\x1b\x20-\u012f\u0131-\u024f]")
 _PUNCTUATION = ".,;:!?|*#%&$-()[]\"/"
 
 
@@ -52,6 +55,8 @@ class TokenEncoder(dict):
         """The ids of a text; none for null."""
         if not text:
             return b""
+        if not self.blanks and not _UNUSUAL.search(text):  # white space and case make no difference
+            return b"".join(map(self.__getitem__, text.lower().split()))
         first, *pieces = text.split(" ")
         if _IRREGULAR.search(text):
             joined: list[str] = []

@@ -105,10 +105,10 @@ class WaveletMatrix:
         """The whole sequence."""
         values = np.zeros(self.size, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for digit, plane in enumerate(reversed(self.planes)):
-            ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
-            zeros, before = self.size - int(np.count_nonzero(ones)), np.empty_like(values)
-            before[~ones] = values[:zeros]
-            before[ones] = values[zeros:] | values.dtype.type(1 << digit)
+            bits = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
+            ones, zeros, before = np.flatnonzero(bits), np.flatnonzero(~bits), np.empty_like(values)
+            before[zeros] = values[: len(zeros)]
+            before[ones] = values[len(zeros) :] | values.dtype.type(1 << digit)
             values = before
         return values.astype("<u4")
 
