@@ -2,6 +2,12 @@
 
 Every stage takes (spark, docs, tables_dir) and returns the documents it keeps,
 with the columns of the documents table; the last returns packed sequences.
+
+Null and empty texts are judged like a text without words, which the quality
+classifier may reject; the other stages keep them.  Rows without an id pass the
+filters, as no decision can name them, and are packed.  Different rows with the
+same id go together when one of them is to go; of rows repeated whole, one is left
+after the near duplicates.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -34,9 +40,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents linked by near-duplicate texts keep the one with the smallest id."""
+    """Of documents linked by near-duplicate texts keep the one with the smallest id, and of repeated rows one."""
     surplus = ngram_join(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    # Only rows whose id occurs again are compared as a whole.
+    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-ids")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct())
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
