@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hourglass.session import materialize
 
-# Words (blank-separated) from which a repeated passage is removed.
+# Words from which a repeated passage is removed.
 MIN_WORDS = 50
 
 
@@ -29,9 +29,8 @@ def _lines(text: str) -> Column:
 
 
 def _words(line: Column) -> Column:
-    """Words by the blanks between them, without cutting the line."""
-    inner = F.trim(F.substring_index(line, "\n", 1))
-    return F.when(inner == "", 0).otherwise(F.length(inner) - F.length(F.translate(inner, " ", "")) + 1)
+    """Words between any ASCII blanks."""
+    return F.length(F.regexp_replace(F.btrim(line, F.lit(" \t\n\x0b\f\r")), r"\S++\s*+", "x"))
 
 
 def passage_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

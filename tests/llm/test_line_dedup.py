@@ -52,6 +52,14 @@ def test_matches_comparing_every_run_of_lines(spark):
     assert {r["doc_id"]: (r["text"], r["removed_words"]) for r in rows} == without_repeats(docs, 10)
 
 
+def test_words_are_counted_whatever_blanks_separate_them(spark):
+    rng = random.Random(7)
+    spaced, tabbed = "two" + " " * 60 + "words", "\t".join(words(rng, 120, 5000))
+    docs = [(i, "\n".join([f"own {i}", text])) for i, text in enumerate([spaced, spaced, tabbed, tabbed])]
+    rows = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["removed_words"]) for r in rows} == {**{i: (t, 0) for i, t in docs[:3]}, 3: ("own 3", 120)}
+
+
 def test_blank_lines_go_with_the_passage(spark):
     a, b, c = paragraph(random.Random(3), 3, 30)
     docs = [(1, f"{a}\n{b}\n{c}"), (2, f"\n{a}\n\n{b}\n"), (3, f"new\n\n{b}\n\n{c}\n\nend")]
