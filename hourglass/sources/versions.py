@@ -48,5 +48,7 @@ def replace_version(spark: SparkSession, root: str, write: Callable[[str], None]
     number = _number(spark, root) + 1
     folder = f"{root}/version-{number % 2}"
     write(folder)
-    spark.createDataFrame([(number,)], _MARKER).coalesce(1).write.mode("overwrite").parquet(f"{root}/marker-{number % 2}")
+    # The first replacement writes both markers, so that later reads find them.
+    for n in (number,) if number > 1 else (0, 1):
+        spark.createDataFrame([(n,)], _MARKER).coalesce(1).write.mode("overwrite").parquet(f"{root}/marker-{n % 2}")
     return folder
