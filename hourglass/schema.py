@@ -61,9 +61,7 @@ LOG_COLUMNS = [
     "resource_allocation",
     "project",
     "work_date",
-    *METRIC_COLUMNS[:3],
-    *METRIC_COLUMNS[3:15],
-    "total_logged_hours",
+    *METRIC_COLUMNS,
     "remarks",
 ]
 LOG_REQUIRED = ["report_month", *IDENTITY, *METRIC_COLUMNS]

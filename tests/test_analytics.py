@@ -135,9 +135,11 @@ def test_streaks_match_brute_force(spark, path):
 
 def test_top_members_keep_ties(spark, path, kept):
     top = pd.DataFrame([r.asDict() for r in ma.top_members_by_effective_hours(spark, path, k=3).collect()])
+    hours = kept.groupby(["month", "qai_id"])["effective_work_hour"].sum().fillna(0)
+    assert set(top["month"]) == set(kept["month"])
     for month, g in top.groupby("month"):
-        assert (g["rank"] <= 3).all()
-        assert len(g) >= min(3, len(g))
+        own = hours[month]
+        assert set(g["qai_id"]) == set(own[own >= own.nlargest(3).min() - 1e-9].index)
 
 
 def test_anomalies_flag_every_impossible_entry(spark, path, kept):
