@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.dates import month_label, normalize_joining_date, parse_joining_date, parse_report_month
 from hourglass.functions.text import clean_text, is_active_status, is_numeric_text, status_key, to_metric
 from hourglass.operators.attendance import SheetLayout, attendance_long, counted_rows
-from hourglass.operators.timelog import kept_rows, quarantine
+from hourglass.operators.timelog import kept_rows, quarantine, with_drop_reason
 from hourglass.schema import DEFAULT_YEAR, IDENTITY, LOG_COLUMNS, LOG_REQUIRED, METRIC_COLUMNS, SHEET_REQUIRED
 from hourglass.sources import tables
 from hourglass.sources.sheets import missing_columns
