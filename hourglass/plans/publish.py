@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.errors import DataValidationError
+from hourglass.functions.dates import utc_date
 from hourglass.functions.text import clean_text
 from hourglass.operators.attendance import SheetLayout, activity_rows, counted_rows
 from hourglass.operators.timelog import BAD_MONTH, BLANK_KEY, OTHER_YEAR, audited_sums, kept_rows, quarantine
@@ -35,13 +36,15 @@ def write_clean_log(log: DataFrame, target: str, quarantine_target: str) -> Data
     """Write kept rows (all years) partitioned by month, and rejected rows with a reason.
 
     Dynamic partition overwrite replaces only the months present in this
-    run's data; other months already in the table stay as they are.  Returns
-    the table of kept rows.
+    run's data; other months already in the table stay as they are.  Rejected
+    rows have no month to go by, so they are kept and replaced by the month in
+    which they were submitted.  Returns the table of kept rows.
     """
     kept = kept_rows(log, None).select(*CLEAN_COLUMNS)
     # Rows are gathered by month for few files, and months too large for a task are split.
     kept.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
-    quarantine(log, None).write.mode("overwrite").parquet(quarantine_target)
+    rejected = quarantine(log, None).withColumn("submitted_month", F.trunc(utc_date("submitted_at"), "month"))
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("submitted_month").parquet(quarantine_target)
     return log.sparkSession.read.schema(kept.schema).parquet(target).select(*CLEAN_COLUMNS)
 
 

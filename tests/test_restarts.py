@@ -37,6 +37,14 @@ def test_clean_log_without_kept_rows_and_over_other_months(spark, tmp_path):
     assert {str(r["month"]) for r in write_clean_log(one("2026-02"), target, rejects).collect()} == {"2026-01-01", "2026-02-01"}
 
 
+def test_rejected_rows_of_other_months_stay(spark, tmp_path):
+    target, rejects = str(tmp_path / "clean"), str(tmp_path / "rejects")
+    junk = lambda month, name: fixtures.log(spark, [("junk", "M1", name, "QA", "Full", {}, dt.datetime(2026, month, 9))])
+    for month, name in ((1, "a"), (2, "b"), (2, "c")):
+        write_clean_log(junk(month, name), target, rejects)
+    assert {r["full_name"] for r in spark.read.parquet(rejects).collect()} == {"a", "c"}
+
+
 def test_log_without_its_optional_columns(spark):
     log = fixtures.log(spark).drop("remarks", "project", "work_date", "submitted_at")
     full = fixtures.log(spark)
