@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from hourglass.functions.dates import month_label, normalize_joining_date, parse_joining_date, parse_report_month
 from hourglass.functions.text import clean_text, is_active_status, is_numeric_text, status_key, to_metric
 from hourglass.operators.attendance import SheetLayout, attendance_long, counted_rows
-from hourglass.operators.timelog import kept_rows, quarantine, with_drop_reason
+from hourglass.operators.timelog import fingerprint, kept_rows, quarantine, with_drop_reason
 from hourglass.schema import DEFAULT_YEAR, IDENTITY, LOG_COLUMNS, LOG_REQUIRED, METRIC_COLUMNS, SHEET_REQUIRED
+from hourglass.session import materialize
 from hourglass.sources import tables
 from hourglass.sources.sheets import missing_columns
 
@@ -78,8 +79,14 @@ def metric_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct log rows that occur two or more times exactly, with their number of copies."""
-    log = tables.time_log(spark, tables_dir).select(*LOG_COLUMNS)
+    """Distinct log rows that occur two or more times exactly, with their number of copies.
+
+    Short fingerprints are counted first, so that only rows whose fingerprint
+    repeats are grouped by all their columns.
+    """
+    log = tables.time_log(spark, tables_dir).select(*LOG_COLUMNS, fingerprint().alias("_mark"))
+    repeated = log.groupBy("_mark").agg(F.count("*").alias("_n")).filter("_n >= 2").select("_mark")
+    log = log.join(materialize(repeated, "repeated-rows"), "_mark", "left_semi")
     return log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
 
 

@@ -66,5 +66,6 @@ ORACLE_SQL = {
     "timesheet_reminders": streaming_jobs.TIMESHEET_REMINDERS_SQL,
     "streaming_monthly_metrics": monthly_report.MONTHLY_METRIC_SUMS_SQL,
     "streaming_active_days": streaming_jobs.STREAMING_ACTIVE_DAYS_SQL,
+    "compact_stream_results": streaming_jobs.STREAMED_TOTALS_SQL,
     "marks_ingest_dedup": streaming_jobs.MARKS_INGEST_DEDUP_SQL,
 }

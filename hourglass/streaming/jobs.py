@@ -13,7 +13,7 @@ from hourglass.operators.marks import MARK_COLUMNS, is_active_mark
 from hourglass.operators.timelog import kept_rows, sum_metrics
 from hourglass.schema import DEFAULT_YEAR, HOURS_PER_DAY, IDENTITY, METRIC_COLUMNS, attendance_marks_schema, time_log_schema
 from hourglass.sources.tables import read_existing
-from hourglass.streaming.sinks import append_new, progress_folder, read_newest, write_changes
+from hourglass.streaming.sinks import append_new, fold_batches, progress_folder, read_newest, write_changes
 
 
 # Landed files taken per micro-batch at most.
@@ -160,6 +160,24 @@ def stream_marks_ingest(
     return _run(query, wait)
 
 
+def fold_monthly_metrics(spark: SparkSession, target: str) -> bool:
+    """Fold the finished batches of the monthly metric sums, so that reading them does not slow down with time."""
+    return fold_batches(spark, target, MONTHLY_METRICS, [*IDENTITY, "month"])
+
+
+def fold_active_days(spark: SparkSession, target: str) -> bool:
+    """Fold the finished batches of the latest marks behind the active days."""
+    return fold_batches(spark, target, LATEST_MARKS, ["qai_id", "mark_date"])
+
+
+def streamed_totals(metrics: DataFrame, days: DataFrame) -> DataFrame:
+    """Control totals of both running results: rows, members and hours per table and month; infinite hours count as 0."""
+    hours = F.col("effective_work_hour")
+    both = metrics.select(F.lit("monthly_metrics").alias("table_name"), "month", "qai_id", F.when(F.abs(hours) == float("inf"), 0.0).otherwise(hours).alias("hours"))
+    both = both.union(days.select(F.lit("active_days"), "month", "qai_id", F.col("office_hours").cast("double")))
+    return both.groupBy("table_name", "month").agg(F.count("*").alias("rows"), F.count_distinct("qai_id").alias("members"), F.sum("hours").alias("hours"))
+
+
 def read_monthly_metrics(spark: SparkSession, target: str) -> DataFrame:
     """One row per identity and month with its current metric sums."""
     return read_newest(spark, target, MONTHLY_METRICS, [*IDENTITY, "month"])
@@ -187,6 +205,7 @@ def read_marks(spark: SparkSession, target: str) -> DataFrame:
 # Once every file has landed, each maintained table equals a batch answer.
 
 from hourglass.functions import sql as _sql
+from hourglass.plans.monthly_report import MONTHLY_METRIC_SUMS_SQL
 
 STREAMING_ACTIVE_DAYS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM attendance_marks),
@@ -197,6 +216,14 @@ SELECT qai_id, date_trunc('month', mark_date)::DATE AS month,
 FROM r WHERE rn = 1 GROUP BY 1, 2
 """
 
+STREAMED_TOTALS_SQL = f"""
+WITH metrics AS ({MONTHLY_METRIC_SUMS_SQL}), days AS ({STREAMING_ACTIVE_DAYS_SQL}),
+both_tables AS (
+    SELECT 'monthly_metrics' AS table_name, month, qai_id, CASE WHEN isinf(effective_work_hour) THEN 0 ELSE effective_work_hour END AS hours FROM metrics
+    UNION ALL SELECT 'active_days', month, qai_id, office_hours FROM days)
+SELECT table_name, month, count(*) AS rows, count(DISTINCT qai_id) AS members, sum(hours)::DOUBLE AS hours FROM both_tables GROUP BY ALL
+"""
+
 MARKS_INGEST_DEDUP_SQL = """
 SELECT DISTINCT mark_id, qai_id, mark_date, status, source, recorded_at FROM attendance_marks
 """

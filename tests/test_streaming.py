@@ -3,12 +3,13 @@ maintained tables equal the batch answers, and replays add nothing."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourglass.operators.marks import latest_marks
 from hourglass.operators.timelog import kept_rows, monthly_metric_sums
 from hourglass.schema import attendance_marks_schema
-from hourglass.streaming import jobs
+from hourglass.streaming import jobs, sinks
 from tests import fixtures as fx
 from tests.support import spark_rows
 
@@ -153,3 +154,35 @@ def test_reminders_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
         assert seen[-1] == expected
         if name == "marks first":  # in-time entries that arrive later withdraw what stood before
             assert set(expected) < set(seen[0]) and ("M2", dt.date(2026, 1, 5)) in seen[0]
+
+
+def test_folded_batches_read_the_same(spark, tmp_path, monkeypatch):
+    landing, target = str(tmp_path / "landing"), tmp_path / "target"
+    read = lambda: spark_rows(jobs.read_active_days(spark, str(target)))
+    assert not jobs.fold_active_days(spark, str(target))
+    for mark in MARKS_EARLY + MARKS_LATE:
+        _land(_marks(spark, [mark]).coalesce(1), landing)
+    jobs.stream_active_days(spark, landing, str(target), files_per_batch=3)
+    expected = read()
+
+    def stop_before_the_switch(spark, root, write):
+        write(f"{root}/version-1")
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "replace_version", stop_before_the_switch)
+        with pytest.raises(InterruptedError):
+            jobs.fold_active_days(spark, str(target))
+    assert read() == expected
+    assert jobs.fold_active_days(spark, str(target)) and read() == expected
+    assert not jobs.fold_active_days(spark, str(target)) and read() == expected
+    # Batches that were folded are not opened any more.
+    for part in (target / "batch=0").glob("*part-*"):
+        part.unlink()
+    assert read() == expected
+    # The stream goes on, and what it changes counts.
+    _land(_marks(spark, [(8, "M1", dt.date(2026, 1, 5), "IN", "manual", dt.datetime(2026, 2, 1))]), landing)
+    jobs.stream_active_days(spark, landing, str(target))
+    assert read() != expected
+    expected = read()
+    assert jobs.fold_active_days(spark, str(target)) and read() == expected
