@@ -19,7 +19,8 @@ T = ceil(threshold * n) of them, which is used three times:
    similarity test.
 
 Documents with equal sets are searched once.  Groups too large for a task are
-split into blocks, and every pair of blocks is searched by a task of its own.
+split into blocks.  Two blocks are compared by a task of their own, which gets
+only those of their sets that share one of the rarest shingles across them.
 Shingles are compared by hashes of at least 40 bits within a pair.
 """
 
@@ -31,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.words import SPACED_WORDS, mix, shingles, word_blocks
@@ -207,40 +208,62 @@ def _assemble(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids, "n_shingles": sizes, "key1": keys[0], "key2": keys[1], "key3": keys[2], "shingles": sets, "n_rare": rare})
 
 
-def _search(sets: DataFrame, percent: int) -> DataFrame:
-    """Links of the sets that may have partners: (node, links, component)."""
+def _rarest(sets: DataFrame) -> DataFrame:
+    """(node, key): the rarest shingles of every set, of which partners share at least one."""
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, rare = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             lists = [np.frombuffer(x.as_buffer(), np.int64)[:n] for x, n in zip(batch.column(2), rare)]
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(nodes, rare)), pa.array(np.concatenate([*lists, np.empty(0, np.int64)]))], names=["node", "key"])
 
-    postings = sets.select("node", "n_rare", "shingles").mapInArrow(rarest, "node long, key long")
+    return sets.select("node", "n_rare", "shingles").mapInArrow(spread, "node long, key long")
+
+
+def _cells(sets: DataFrame) -> DataFrame:
+    """Which sets meet in which search task: (node, block, i, j), where task (i, j) compares block i with block j."""
+    postings = _rarest(sets)
     hubs = postings.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     groups = connected_components(postings.join(hubs, "key").select("node", "hub").distinct(), "node", "hub")
     grouped = materialize(groups.join(sets.select("node", "n_shingles"), "node"), "shingle-groups")
-    sizes = grouped.groupBy("component").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("total")).select(
-        "component", F.greatest(F.ceil(F.col("n_sets") / CELL_SETS), F.ceil(F.col("total") / CELL_SHINGLES)).alias("blocks")
-    )
-    total = grouped.agg(F.sum("n_shingles"), F.count("*")).first()
-    bins = 1 + BINS_PER_CELL * max((total[0] or 0) / CELL_SHINGLES, total[1] / CELL_SETS) // 1
-    placed = grouped.join(sizes, "component").select(
-        "node", "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    )
-    # Small groups share a cell; block i of a large one goes to the cells (0, i) ... (i, i) ... (i, last).
-    cells = placed.select(
-        "node",
-        "block",
-        F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(
-            F.least(j, "block").alias("i"), F.greatest(j, "block").alias("j")))).alias("pair"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(int(bins)))).otherwise(F.col("component")).alias("place"),
-        (F.col("blocks") > 1).alias("split"),
-    )
+    load = F.greatest(F.count("*") / CELL_SETS, F.sum("n_shingles") / CELL_SHINGLES)
+    placed = grouped.join(grouped.groupBy("component").agg(F.ceil(load).alias("blocks")), "component")
+    total = grouped.agg(load).first()[0] or 0
+    bins = 1 + int(BINS_PER_CELL * total)
+    small = placed.filter("blocks = 1").select("node", (-1 - F.pmod(F.xxhash64("component"), F.lit(bins))).alias("block"))
+    large = materialize(placed.filter("blocks > 1"), "large-shingle-groups")
+    return small.select("node", "block", F.col("block").alias("i"), F.col("block").alias("j")).union(_split(sets, large, load))
+
+
+def _split(sets: DataFrame, large: DataFrame, load: Column) -> DataFrame:
+    """Cells of groups too large for one task.
+
+    Sets around the same widely held shingle share a block.  A set goes to
+    another block only if that holds one of its rarest shingles, so a large group
+    whose sets have little in common costs little more than its sets.
+    """
+    held = materialize(_rarest(sets.join(large, "node", "left_semi")), "large-group-shingles")
+    lists = held.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who")).filter("n > 1")
+    lists = lists.groupBy("n", "who").agg(F.min("key").alias("key"))  # shingles of the same sets bring the same sets together
+    held = held.join(lists.select("key", "n"), "key")
+    homes = held.groupBy("node").agg(F.max(F.struct("n", "key"))["key"].alias("home")).join(large, "node")
+    homes = materialize(homes, "shingle-homes")
+    homes = homes.join(homes.groupBy("home").agg(load.alias("load")), "home")
+    own = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.ceil("load")))
+    block = F.when(F.col("load") > 0.5, own).otherwise(F.pmod(F.xxhash64("home"), F.col("blocks")))
+    blocks = homes.select("node", F.shiftrightunsigned(F.xxhash64("component", block), 1).alias("block"))
+    at = materialize(held.join(blocks, "node").select("node", "key", "block"), "shingle-blocks")
+    others = at.select("key", F.col("block").alias("other")).distinct()
+    return at.join(others, "key").select("node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).distinct()
+
+
+def _search(sets: DataFrame, percent: int) -> DataFrame:
+    """Links of the sets that may have partners: (node, links, component)."""
     links = (
-        cells.join(sets, "node")
-        .groupBy("split", "place", "pair.i", "pair.j")
-        .applyInPandas(lambda key, rows: _linked(rows, percent, key[2] != key[3]), "node long, links long, label long")
+        _cells(sets)
+        .join(sets, "node")
+        .groupBy("i", "j")
+        .applyInPandas(lambda key, rows: _linked(rows, percent, key[0] != key[1]), "node long, links long, label long")
     )
     links = materialize(links, "shingle-links")
     labels = connected_components(links.select("node", "label"), "node", "label")

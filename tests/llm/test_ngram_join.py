@@ -35,3 +35,16 @@ def test_empty_and_repeated_rows(spark):
     assert ngram_join.ngram_join(spark.createDataFrame([], schema)).collect() == []
     twice = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, "c")], schema)
     assert sorted(map(tuple, ngram_join.ngram_join(twice).collect())) == [(1, 1, 1, 1), (1, 1, 1, 1), (2, 1, 0, 2)]
+
+
+def test_a_large_loose_group_costs_little_more_than_its_sets(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CELL_SETS", 4)
+    searched = []
+    cells = ngram_join._cells
+    monkeypatch.setattr(ngram_join, "_cells", lambda sets: searched.append(cells(sets)) or searched[-1])
+    passage = lambda n: " ".join(f"w{n}x{k}" for k in range(40))
+    # Every document shares a passage with the one before and one with the next, but none is similar to another.
+    rows = [(i, f"{passage(i)} {passage(i + 1)}") for i in range(300)] + [(300, passage(0)), (301, passage(300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, ngram_join.ngram_join(docs).collect())) == brute_force(rows)
+    assert 290 <= searched[0].select("node").distinct().count() and searched[0].count() < 4 * len(rows)
