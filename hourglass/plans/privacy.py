@@ -60,7 +60,7 @@ def anonymise_departed(log: DataFrame, changes: DataFrame, secret: str | None =
     secret = secret or secrets.token_hex(32)
     staying = directory.current(changes).select(_key("qai_id").alias("key")).distinct()
     leavers = changes.select(_key("qai_id").alias("key")).filter("key != ''").distinct().join(staying, "key", "left_anti")
-    leavers = materialize(leavers.withColumn("pseudonym", F.concat(F.lit("former-"), F.sha2(F.concat(F.lit(secret), "key"), 256))), "leavers")
+    leavers = materialize(leavers, "leavers")  # without pseudonyms, which no stored table may link to ids
     given = log.select(_key("qai_id").alias("key"), fold_name("full_name").alias("name")).distinct().union(
         changes.select(_key("qai_id").alias("key"), fold_name("full_name").alias("name")))
     names = materialize(given.filter("name != ''").join(leavers, "key", "left_semi").select("name").distinct(), "leaver-names")
@@ -69,13 +69,14 @@ def anonymise_departed(log: DataFrame, changes: DataFrame, secret: str | None =
     keyed = log.select(*LOG_COLUMNS, _key("qai_id").alias("key"))
     keyed = keyed.withColumn("name", F.when(F.col("key") == "", fold_name("full_name")))
     marked = (
-        keyed.join(leavers, "key", "left")
+        keyed.join(leavers.withColumn("gone", F.lit(True)), "key", "left")
         .join(names.withColumn("named", F.lit(True)), "name", "left")
         .join(telling.withColumn("telling", F.lit(True)), "remarks", "left")
     )
-    left = F.col("pseudonym").isNotNull() | F.col("named").isNotNull()
+    left = F.col("gone").isNotNull() | F.col("named").isNotNull()
+    pseudonym = F.concat(F.lit("former-"), F.sha2(F.concat(F.lit(secret), "key"), 256))
     changed = {
-        "qai_id": F.coalesce("pseudonym", "qai_id"),
+        "qai_id": F.when(F.col("gone"), pseudonym).otherwise(F.col("qai_id")),
         "full_name": F.when(left, "").otherwise(F.col("full_name")),
         "remarks": F.when(left | F.col("telling").isNotNull(), "").otherwise(F.col("remarks")),
     }
