@@ -17,6 +17,7 @@ from hourglass.operators.attendance import SheetLayout, counted_rows, member_act
 from hourglass.operators.ranking import top_k
 from hourglass.operators.timelog import kept_rows, member_month_hours, monthly_metric_sums
 from hourglass.schema import DEFAULT_YEAR, HOURS_PER_DAY, IDENTITY, MINUTE_METRICS, PRODUCTION_METRICS
+from hourglass.session import materialize
 from hourglass.sources import tables
 
 
@@ -170,15 +171,18 @@ def top_members_by_effective_hours(spark: SparkSession, tables_dir: str, year: i
 
 def resource_type_rollup(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rows, members and effective hours by type, allocation and month, with subtotals."""
-    kept = _kept(spark, tables_dir, year)
-    g = kept.groupingSets(
+    # The subtotals copy every row once per level, so they start from one row per member and month.
+    monthly = _kept(spark, tables_dir, year).groupBy("resource_type", "resource_allocation", "month", "qai_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("effective_work_hour").alias("effective_work_hour")
+    )
+    g = monthly.groupingSets(
         [["resource_type", "resource_allocation", "month"], ["resource_type", "month"], ["month"], []],
         "resource_type",
         "resource_allocation",
         "month",
     ).agg(
         F.grouping_id("resource_type", "resource_allocation", "month").alias("_gid"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rows").alias("rows"),
         F.count_distinct("qai_id").alias("members"),
         _eff_sum(),
     )
@@ -451,14 +455,15 @@ def attendance_log_mismatch_days(spark: SparkSession, tables_dir: str, year: int
     """Member days where time was logged while not present, or presence had nothing logged."""
     sheet, layout = _sheet(spark, tables_dir)
     days_of_year = sorted({c.day for c in layout.day_columns if c.day.year == year})
-    kept = _kept(spark, tables_dir, year)
-    ids = _sheet_ids(sheet).join(kept.select("qai_id").distinct(), "qai_id", "inner")
-    logged = (
-        kept.filter(F.col("work_day").isin(days_of_year))
+    # One row per member and work day (null for entries without a readable one) serves all that follows.
+    per_day = materialize(
+        _kept(spark, tables_dir, year)
         .groupBy("qai_id", F.col("work_day").alias("day"))
-        .agg(nan_to_zero(F.sum("effective_work_hour")).alias("logged_hours"))
-        .join(ids, "qai_id", "left_semi")
+        .agg(nan_to_zero(F.sum("effective_work_hour")).alias("logged_hours")),
+        "member-days",
     )
+    ids = _sheet_ids(sheet).join(per_day.select("qai_id").distinct(), "qai_id", "inner")
+    logged = per_day.filter(F.col("day").isin(days_of_year)).join(ids, "qai_id", "left_semi")
     active = member_active_days(sheet, layout).filter(F.year("day") == year).join(ids, "qai_id", "left_semi")
     logged_not_present = (
         logged.filter(F.col("logged_hours") > 0)

@@ -10,6 +10,7 @@ from hourglass.functions.text import clean_text, fold_name
 from hourglass.operators.graph import components
 from hourglass.operators.timelog import kept_rows, member_month_hours
 from hourglass.schema import DEFAULT_YEAR, HOURS_PER_DAY
+from hourglass.session import materialize
 from hourglass.sources import tables
 
 
@@ -109,9 +110,10 @@ def anomalous_log_entries(
     ``threshold``.  Median and MAD are approximate percentiles per member,
     aggregates with bounded memory even for a member holding much of the log.
     """
-    kept = kept_rows(tables.time_log(spark, tables_dir), year).select(
+    entries = kept_rows(tables.time_log(spark, tables_dir), year).select(
         "qai_id", "month", "work_day", "submitted_at", F.col("effective_work_hour").alias("effective_hours")
     )
+    kept = materialize(entries, "entry-hours")  # read three times below, cleaned once
     finite = kept.filter(~F.col("effective_hours").isin(float("inf"), float("-inf")))
     med = finite.groupBy("qai_id").agg(F.percentile_approx("effective_hours", 0.5, 10_000).alias("member_median"))
     # Per-member statistics have one row per member; adaptive execution copies
