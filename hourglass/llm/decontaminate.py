@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.words import ALPHANUMERIC_WORDS, WordBlock, runs, word_blocks
+from hourglass.llm.words import ALPHANUMERIC_WORDS, WordBlock, joined, word_blocks
 from hourglass.session import materialize
 
 WINDOW_WORDS = 10
@@ -33,30 +34,68 @@ PATTERN_BYTES = 16_000_000
 _FOUND = "row long, doc_id long, n_words long, hits array<int>, items array<string>"
 
 
+@dataclass
+class Passages:
+    """The words of benchmark items as arrays over one buffer, item after item."""
+
+    ids: list[str]
+    data: np.ndarray  # bytes of all items
+    starts: np.ndarray  # first byte of each word
+    ends: np.ndarray  # byte after each word
+    hashes: np.ndarray  # one per word
+    bounds: np.ndarray  # item i has the words bounds[i]:bounds[i + 1]
+
+    @classmethod
+    def of(cls, items: list[tuple[str, str | None]]) -> Passages:
+        column = pa.array([t for _, t in items], pa.string())
+        parts: list[list[np.ndarray]] = [[np.empty(0, np.uint8)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]]
+        size = count = 0
+        for block in word_blocks(column, ALPHANUMERIC_WORDS):
+            for part, found in zip(parts, (block.data, block.starts + size, block.ends + size, block.hashes, block.bounds[1:] + count)):
+                part.append(found)
+            size, count = size + len(block.data), count + len(block.hashes)
+        data, starts, ends, hashes, bounds = map(np.concatenate, parts)
+        return cls([i for i, _ in items], data, starts.astype(np.uint32), ends.astype(np.uint32), hashes, bounds)
+
+    def words(self, first: int, length: int) -> list[bytes]:
+        return [self.data[a:b].tobytes().lower() for a, b in zip(self.starts[first : first + length], self.ends[first : first + length])]
+
+
 class WindowSet:
-    """The windows of one length with their shift table and suffix buckets."""
+    """The windows of one length with their shift table and suffix buckets, all as sorted arrays."""
 
-    def __init__(self, length: int, windows: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, length: int, passages: Passages, items: np.ndarray):
+        """``items`` are the numbers of the items that have windows of this length."""
         self.length, self.block = length, min(2, length)
         self.stride = length - self.block + 1
-        texts = list(windows)
-        data = pa.array([b" ".join(t).decode("utf-8", "replace") for t in texts])
-        blocks = list(word_blocks(data, ALPHANUMERIC_WORDS))
-        words = np.concatenate([b.hashes for b in blocks]).reshape(len(texts), length)
-        shift: dict[int, int] = {}
-        for back in range(self.stride - 1, -1, -1):  # the nearest end is written last
-            end = length - back
-            for value in _joined(words[:, end - self.block : end]):
-                shift[int(value)] = back
-        self.blocks = np.array(sorted(shift), dtype=np.uint64)
-        self.shifts = np.array([shift[int(x)] for x in self.blocks])
-        self.buckets: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(dict)
-        for text, suffix in zip(texts, _joined(words[:, -self.block :])):
-            self.buckets[int(suffix)][text] = windows[text]
-        self.whole = np.sort(_joined(words))
-
-    def search(self, block: WordBlock) -> Iterator[tuple[int, set[str]]]:
-        """The first word of each occurrence in ``block``, with the items it belongs to."""
+        sizes = np.diff(passages.bounds)[items]
+        owner = np.repeat(items, sizes)
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)  # of each word in its item
+        word = passages.bounds[owner] + place
+
+        # A block is as far from the nearest window end as the first window's end is behind it.
+        inner = place >= self.block - 1
+        blocks = _ending(passages.hashes, word[inner], self.block)
+        shifts = np.maximum(length - 1 - place[inner], 0).astype(np.uint8)
+        order = np.lexsort((shifts, blocks))
+        blocks, shifts = blocks[order], shifts[order]
+        nearest = _changes(blocks)
+        self.blocks, self.shifts = blocks[nearest], shifts[nearest]
+
+        # Windows stand by their key, and items with the same window next to each other.
+        last = place >= length - 1
+        keys = _keys(passages.hashes, word[last], self.block, length)
+        order = np.lexsort((owner[last], keys))
+        keys, first, owner = keys[order], word[last][order] - length + 1, owner[last][order]
+        new = _changes(keys)
+        for k in range(length):  # the same window has the same words, not just the same key
+            words = passages.hashes[first + k]
+            new[1:] |= words[1:] != words[:-1]
+        self.keys, self.first = keys[new], first[new].astype(np.uint32)
+        self.items, self.bounds = owner.astype(np.uint32), np.append(np.flatnonzero(new), len(new)).astype(np.uint32)
+
+    def search(self, block: WordBlock, passages: Passages) -> Iterator[tuple[int, int]]:
+        """The first word of each occurrence in ``block``, with the number of the window that occurs."""
         count = len(block.hashes)
         at = np.arange(self.length - 1, count + self.stride - 1, self.stride)
         at = np.minimum(at, count - 1)[: 0 if count < self.length else None]
@@ -70,43 +109,46 @@ class WindowSet:
         ends = ends[self._shift(_ending(block.hashes, ends, self.block)) == 0]
         starts = ends - self.length + 1
         ends = ends[(starts >= 0) & (np.searchsorted(block.bounds, starts, side="right") == np.searchsorted(block.bounds, ends, side="right"))]
-        ends = ends[_isin(_ending(block.hashes, ends, self.length), self.whole)]
-        suffixes = _ending(block.hashes, ends, self.block)
-        for end, suffix in zip(ends.tolist(), suffixes.tolist()):
-            text = tuple(block.word(i).lower() for i in range(end - self.length + 1, end + 1))
-            items = self.buckets[suffix].get(text)
-            if items:
-                yield end - self.length + 1, items
+        keys = _keys(block.hashes, ends, self.block, self.length)
+        low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
+        for k in np.flatnonzero(low < high).tolist():
+            start = int(ends[k]) - self.length + 1
+            text = [block.word(i).lower() for i in range(start, start + self.length)]
+            for window in range(low[k], high[k]):
+                if passages.words(int(self.first[window]), self.length) == text:
+                    yield start, window
+
+    def items_of(self, windows: set[int]) -> np.ndarray:
+        """The numbers of the items that hold any of these windows."""
+        return np.unique(np.concatenate([self.items[self.bounds[w] : self.bounds[w + 1]] for w in windows]))
 
     def _shift(self, values: np.ndarray) -> np.ndarray:
         spot = np.minimum(np.searchsorted(self.blocks, values), len(self.blocks) - 1)
-        return np.where(self.blocks[spot] == values, self.shifts[spot], self.stride)
+        return np.where(self.blocks[spot] == values, self.shifts[spot].astype(np.int64), self.stride)
 
 
-def _joined(words: np.ndarray) -> np.ndarray:
-    """One hash for each row of word hashes."""
-    return runs(np.ascontiguousarray(words).ravel(), words.shape[1])[:: words.shape[1]]
+def _ending(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """One hash for the ``length`` words that end at each place."""
+    return joined([hashes[np.maximum(ends - back, 0)] for back in range(length - 1, -1, -1)])
 
 
-def _ending(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the ``length`` words that end at each place."""
-    return _joined(hashes[np.maximum(ends[:, None] - np.arange(length - 1, -1, -1), 0)]) if len(ends) else np.empty(0, np.uint64)
+def _keys(hashes: np.ndarray, ends: np.ndarray, block: int, length: int) -> np.ndarray:
+    """A window's key: the hash of its last block, which is its bucket, in the upper half and that of all its words in the lower."""
+    half = np.uint64(32)
+    return (_ending(hashes, ends, block) >> half << half) | (_ending(hashes, ends, length) >> half)
 
 
-def _isin(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Which of the sorted values differ from the one before."""
+    return np.append(np.ones(min(len(values), 1), dtype=bool), values[1:] != values[:-1])
 
 
-def window_sets(items: list[tuple[str, str | None]], window: int = WINDOW_WORDS) -> list[WindowSet]:
+def window_sets(items: list[tuple[str, str | None]], window: int = WINDOW_WORDS) -> tuple[Passages, list[WindowSet]]:
     """Search tables for (item id, text) pairs; items without words have none."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-    for block in word_blocks(pa.array([t for _, t in items], pa.string()), ALPHANUMERIC_WORDS):
-        for i, (a, b) in enumerate(zip(block.bounds[:-1], block.bounds[1:])):
-            words = [block.word(k).lower() for k in range(a, b)]
-            size = min(window, len(words))
-            for k in range(len(words) - size + 1 if size else 0):
-                by_length[size][tuple(words[k : k + size])].add(items[block.first + i][0])
-    return [WindowSet(size, dict(windows)) for size, windows in sorted(by_length.items())]
+    passages = Passages.of(items)
+    lengths = np.minimum(np.diff(passages.bounds), window)
+    sets = [WindowSet(int(n), passages, np.flatnonzero(lengths == n)) for n in np.unique(lengths[lengths > 0])]
+    return replace(passages, hashes=passages.hashes[:0]), sets  # the search compares the words themselves
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -138,6 +180,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
 
 def _searcher(tables):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages, sets = tables.value
         for batch in batches:
             n = batch.num_rows
             counts = np.zeros(n, dtype=np.int64)
@@ -145,16 +188,19 @@ def _searcher(tables):
             items: list[list[str]] = [[]] * n
             for block in word_blocks(batch.column(2), ALPHANUMERIC_WORDS):
                 counts[block.first : block.first + len(block.bounds) - 1] = np.diff(block.bounds)
-                found: dict[int, set[str]] = defaultdict(set)
+                found: dict[int, set[int]] = defaultdict(set)  # items by text
                 covered = np.zeros(len(block.hashes), dtype=bool)
-                for table in tables.value:
-                    for start, ids in table.search(block):
+                for table in sets:
+                    windows: dict[int, set[int]] = defaultdict(set)
+                    for start, window in table.search(block, passages):
                         covered[start : start + table.length] = True
-                        found[int(np.searchsorted(block.bounds, start, side="right")) - 1] |= ids
-                for i, ids in found.items():
+                        windows[int(np.searchsorted(block.bounds, start, side="right")) - 1].add(window)
+                    for i, of_text in windows.items():
+                        found[i].update(table.items_of(of_text).tolist())
+                for i, numbers in found.items():
                     a, b = block.bounds[i], block.bounds[i + 1]
                     hits[block.first + i] = np.flatnonzero(covered[a:b]).astype(np.int32)
-                    items[block.first + i] = sorted(ids)
+                    items[block.first + i] = sorted({passages.ids[n] for n in numbers})
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
                 names=["row", "doc_id", "n_words", "hits", "items"],

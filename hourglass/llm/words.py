@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed at once; a longer single text is one block.
+# Bytes of text hashed at once.  A longer text is one block too, but hashed in parts that end between words.
 BLOCK_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -105,6 +105,29 @@ def word_blocks(texts: pa.Array | pa.ChunkedArray, table: np.ndarray) -> Iterato
 
 
 def _hashed(first: int, data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> WordBlock:
+    if len(data) <= BLOCK_BYTES:
+        return _hashed_at_once(first, data, offsets, table)
+    parts, at = [], 0
+    while at < len(data):
+        end = _word_end(data, at + BLOCK_BYTES, table)
+        part = _hashed_at_once(first, data[at:end], np.array([0, end - at]), table)
+        parts.append((part.hashes, part.starts + at, part.ends + at))
+        at = end
+    hashes, starts, ends = map(np.concatenate, zip(*parts))
+    return WordBlock(first, hashes, np.searchsorted(starts, offsets), data, starts, ends)
+
+
+def _word_end(data: np.ndarray, at: int, table: np.ndarray) -> int:
+    """The first place from ``at`` on that no word spans."""
+    while at < len(data):
+        gaps = np.flatnonzero(~table[data[at : at + 4096]])
+        if len(gaps):
+            return at + int(gaps[0])
+        at += 4096
+    return len(data)
+
+
+def _hashed_at_once(first: int, data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> WordBlock:
     n = len(data)
     inside = np.zeros(n + 2, dtype=bool)
     inside[1:-1] = table[data]
@@ -127,9 +150,14 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     count = len(hashes) - length + 1
     if count <= 0:
         return np.empty(0, dtype=np.uint64)
-    total = np.full(count, length, dtype=np.uint64)
-    for k in range(length):
-        total = total * np.uint64(_BASE) + hashes[k : k + count]
+    return joined([hashes[k : k + count] for k in range(length)])
+
+
+def joined(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each row of a table whose columns are word hashes."""
+    total = np.full(len(words[0]), len(words), dtype=np.uint64)
+    for column in words:
+        total = total * np.uint64(_BASE) + column
     return mix(total)
 
 

@@ -62,3 +62,28 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in decontaminate.find_benchmark_text(docs, nothing).collect()] == [(1, 2, [], [])]
     assert decontaminate.find_benchmark_text(docs.limit(0), nothing).collect() == []
+
+
+def test_passages_shared_by_many_items(spark):
+    rng = random.Random(11)
+    shared = words(rng, 12)
+    items = [(i, " ".join(words(rng, 5) + shared + words(rng, 5))) for i in range(30)]
+    docs = [(1, " ".join(words(rng, 500) + shared + words(rng, 500))), (2, " ".join(shared[1:11])), (3, "x" * 9000 + " " + items[4][1])]
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.find_benchmark_text(*tables).collect())) == brute_force(docs, items)
+
+
+def test_long_texts_are_hashed_in_parts(monkeypatch):
+    import pyarrow as pa
+
+    from hourglass.llm import words as w
+
+    texts = pa.array(["a b", " ".join(words(random.Random(2), 900)) + "é" * 5000 + " end ", None, "c"])
+    whole = list(w.word_blocks(texts, w.SPACED_WORDS))
+    monkeypatch.setattr(w, "BLOCK_BYTES", 50)
+    parts = list(w.word_blocks(texts, w.SPACED_WORDS))
+    assert len(whole) == 1 and len(parts) > 1
+    for field in ("hashes", "word"):
+        read = lambda blocks: [b.word(i) if field == "word" else int(b.hashes[i]) for b in blocks for i in range(len(b.hashes))]
+        assert read(whole) == read(parts)
+    assert [int(n) for b in parts for n in b.bounds[1:] - b.bounds[:-1]] == [2, 901, 0, 1]
