@@ -12,15 +12,19 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
-# Captures per archive file; a file is read by one task.
-FILE_CAPTURES = 5_000
+# About how many bytes of payload go into an archive file, which is read by one task.
+FILE_BYTES = 128_000_000
+# Payload bytes and records that the reader hands over at once.
+BATCH_BYTES, BATCH_RECORDS = 8_000_000, 1_000
 
 _KINDS = ("response", "request", "metadata")
 _RECORD = "record_id string, type string, concurrent_to string, refers_to string, target_uri string, payload_bytes long, payload_digest string, fields map<string,string>, payload binary"
@@ -46,7 +50,8 @@ def write_captures(pages: DataFrame, path: str) -> None:
 
     Of captures with equal payloads the one with the largest id holds the
     payload; the others are revisits of it.  Null html is an empty payload, a
-    null url an empty target.  Rows without an id are left out.
+    null url an empty target.  Rows without an id are left out.  Rows with the same
+    id are all written; assembling makes one capture of them.
     """
     page = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -89,21 +94,22 @@ def write_captures(pages: DataFrame, path: str) -> None:
         record("metadata", "metadata", [concurrent], "application/warc-fields",
                F.concat(F.lit("payloadBytes: "), F.octet_length("html").cast("string"), F.lit(CRLF))),
     ]
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    per_file = max(1, int(FILE_BYTES / (mean + 1_000)))  # the headers take about 1,000 bytes
     # The separator that the text writer adds after each value is the one that ends a WARC record.
-    page.select(F.concat_ws(CRLF * 2, *records)).write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", FILE_CAPTURES).option("compression", "gzip").text(path)
+    page.select(F.concat_ws(CRLF * 2, *records)).write.option("lineSep", CRLF * 2).option("maxRecordsPerFile", per_file).option("compression", "gzip").text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers (lower-case names; the first of repeated ones) and block of each record of a WARC file."""
-    view, at = memoryview(data), 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
+def parse_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (lower-case names; the first of repeated ones) and block of each record of a WARC file, one at a time."""
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):  # the empty lines after a record
+            continue
         headers: dict[str, str] = {}
-        for line in data[at:end].decode("utf-8", "replace").split(CRLF)[1:]:
-            name, _, value = line.partition(":")
+        while line := file.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
             headers.setdefault(name.strip().lower(), value.strip())
-        at = end + 4 + int(headers.get("content-length", 0))
-        yield headers, view[end + 4 : at]
+        yield headers, file.read(int(headers.get("content-length", 0)))
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -111,28 +117,27 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.column(0):
-                rows = []
-                data = file.as_buffer().to_pybytes()
-                for headers, block in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+            for content in batch.column(0):
+                rows, held = [], 0
+                file = io.BufferedReader(pa.BufferReader(content.as_buffer()))
+                packed = file.peek(2)[:2] == b"\x1f\x8b"
+                for headers, block in parse_records(gzip.GzipFile(fileobj=file) if packed else file):
                     kind, fields, payload = headers.get("warc-type"), None, block
                     if "msgtype" in headers.get("content-type", ""):
-                        # The HTTP header is short as a rule; the whole block is searched only if it is not.
-                        end = bytes(block[:65536]).find(b"\r\n\r\n")
-                        end = bytes(block).find(b"\r\n\r\n") if end < 0 else end
-                        payload = block[end + 4 :] if end >= 0 else block[len(block) :]
+                        _, _, payload = block.partition(b"\r\n\r\n")
                     elif headers.get("content-type") == "application/warc-fields":
-                        fields = [tuple(x.strip() for x in line.split(":", 1)) for line in bytes(block).decode("utf-8", "replace").splitlines() if ":" in line]
+                        fields = [tuple(x.strip() for x in line.split(":", 1)) for line in block.decode("utf-8", "replace").splitlines() if ":" in line]
                     digest = headers.get("warc-payload-digest", "").rpartition(":")[2] or None
                     if kind == "response":
                         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                     rows.append((
                         headers.get("warc-record-id"), kind, headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
-                        headers.get("warc-target-uri"), len(payload), digest, fields, bytes(payload) if payloads else None,
+                        headers.get("warc-target-uri"), len(payload), digest, fields, payload if payloads else None,
                     ))
-                    if len(rows) == 1000:
+                    held += len(payload) if payloads else 0
+                    if len(rows) == BATCH_RECORDS or held >= BATCH_BYTES:
                         yield _batch(rows)
-                        rows = []
+                        rows, held = [], 0
                 yield _batch(rows)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(records, _RECORD)

@@ -27,6 +27,17 @@ def test_round_trip(spark):
         assert row["request"]["target_uri"] == (url or "").replace(" ", "%20")
 
 
+def test_small_files_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 6_000)
+    monkeypatch.setattr(warc, "BATCH_BYTES", 1_500)
+    path = fresh_path(spark, "captures")
+    pages = [(i, "http://a.example/", f"{i} " * 400) for i in range(40)] + [(7, "http://a.example/", "7 " * 400)]
+    warc.write_captures(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    assert spark.read.format("binaryFile").load(path).count() > 10
+    got = warc.assemble_captures(warc.read_records(spark, path)).select("capture", "response.payload").collect()
+    assert {c: bytes(p).decode() for c, p in got} == {f"<urn:capture:{i}:response>": html for i, _, html in pages} and len(got) == 40
+
+
 def test_records_found_through_the_request_and_alone(spark):
     rows = [("r", "response", None), ("q", "request", "r"), ("m", "metadata", "q"), ("alone", "metadata", None)]
     records = spark.createDataFrame([(a, b, c, 1) for a, b, c in rows], "record_id string, type string, concurrent_to string, payload_bytes long")
