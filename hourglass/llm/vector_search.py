@@ -22,9 +22,9 @@ from hourglass.session import materialize
 
 # Query components per pass, at eight bytes each.
 QUERY_VALUES = 4_000_000
-# Queries and candidates whose scores are held at once.
-QUERY_BLOCK = 1_024
-CANDIDATE_BLOCK = 2_048
+# Queries and candidates whose scores are held at once: few enough for the processor's cache.
+QUERY_BLOCK = 64
+CANDIDATE_BLOCK = 1_024
 
 _LONG = np.iinfo(np.int64)
 _FOUND = "query_id long, vec_id long, score long"
