@@ -3,9 +3,14 @@
 Every pair of a good and a bad document is a preference.  The Bradley-Terry
 model gives a document the score w . x of its text features x and the good one
 wins with probability sigmoid(w . (x_good - x_bad)); w minimises the logistic
-loss on those feature differences.  The cut is a quantile of the fitted
-documents' scores: as many lie below it as are labelled bad.  The score is then
-moved and squeezed to 0..1 so that the cut lies at ``CUT``.
+loss on those feature differences over all pairs of all labelled documents.
+The cut is a quantile of the same documents' scores: as many lie below it as are
+labelled bad.  The score is then moved and squeezed to 0..1 so that the cut lies
+at ``CUT``.
+
+A pair's loss depends on its two scores only.  So each step of the fit sums the
+features of good and of bad documents by score, in narrow bins, and pairs the
+bins: the work grows with the documents, not with their pairs.
 """
 
 from __future__ import annotations
@@ -22,9 +27,10 @@ from hourglass.llm.words import SPACED_WORDS, text_bytes, word_blocks
 from hourglass.session import materialize
 
 CUT = 0.3
-# Labelled documents that the model is fitted on at most: those with the smallest id hashes.
-FIT_ROWS = 20_000
-PAIRS = 100_000
+# Scores are summed in bins of this width while fitting; those beyond the outermost bins share them.
+BIN_WIDTH = 1 / 16
+BINS = 512
+RIDGE = 1e-3
 
 FEATURES = ["log_words", "word_length", "upper", "digits", "marks", "symbols", "lines", "repeated_next", "distinct", "beyond_ascii"]
 
@@ -83,31 +89,75 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(latent + np.log(CUT / (1 - CUT)), -30, 30)))
 
 
+def _rows(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
+
+
 def expand(x: np.ndarray) -> np.ndarray:
     """Features and their sizes, so that a feature can count against a text at either end of its range."""
     x = np.clip(x, -6, 6)
     return np.concatenate([x, np.abs(x)], axis=1)
 
 
-def fit(features: np.ndarray, good: np.ndarray, seed: int = 7) -> QualityModel:
-    """Fit on feature rows and their labels; without both labels everything scores the same, above the cut."""
-    width = features.shape[1]
-    if not good.any() or good.all():
+def _moments(labelled: DataFrame, center: np.ndarray, scale: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Per label and score bin the sum of z z' over its documents, where z is 1 and the expanded features."""
+    width = len(w) + 1
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2 * BINS, width, width))
+        for batch in batches:
+            x = expand((_rows(batch.column(0)) - center) / scale)
+            z = np.concatenate([np.ones((len(x), 1)), x], axis=1)
+            place = np.clip(np.floor(x @ w / BIN_WIDTH) + BINS // 2, 0, BINS - 1).astype(np.int64)
+            place += BINS * (batch.column(1).to_numpy() == 1)
+            order = np.argsort(place, kind="stable")
+            bins, starts = np.unique(place[order], return_index=True)
+            for at, rows in zip(bins, np.split(z[order], starts[1:])):
+                total[at] += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+    parts = labelled.select("features", "quality").mapInArrow(sums, "sums binary").rdd.map(lambda row: np.frombuffer(row[0]))
+    return parts.treeAggregate(np.zeros(2 * BINS * width * width), np.add, np.add).reshape(2, BINS, width, width)
+
+
+def _newton_step(moments: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """The step of ``w`` that lowers the logistic loss over all pairs of a good and a bad document, with a small ridge."""
+    (n_bad, n_good), (x_bad, x_good), (xx_bad, xx_good) = moments[:, :, 0, 0], moments[:, :, 0, 1:], moments[:, :, 1:, 1:]
+    pairs = n_good.sum() * n_bad.sum()
+    mean_score = lambda x, n: x @ w / np.maximum(n, 1)
+    lost = 1 / (1 + np.exp(np.clip(mean_score(x_good, n_good)[:, None] - mean_score(x_bad, n_bad), -30, 30)))
+    slope = (lost @ n_bad @ x_good - n_good @ lost @ x_bad) / pairs - RIDGE * w
+    bend = lost * (1 - lost)
+    cross = x_good.T @ bend @ x_bad
+    curve = np.tensordot(bend @ n_bad, xx_good, 1) + np.tensordot(n_good @ bend, xx_bad, 1) - cross - cross.T
+    return np.linalg.solve(curve / pairs + RIDGE * np.eye(len(w)), slope)
+
+
+def fit(labelled: DataFrame) -> QualityModel:
+    """Fit on all rows of ``features`` and ``quality``; without both labels everything scores the same, above the cut."""
+    width = len(FEATURES)
+    each = lambda measure: F.array(*[measure(F.col("features")[i]) for i in range(width)])
+    found = labelled.agg(
+        F.count("*").alias("n"), F.count_if(F.col("quality") == 1).alias("good"),
+        each(lambda c: F.percentile_approx(c, 0.5)).alias("center"), each(F.stddev_pop).alias("scale"),
+    ).first()
+    if found.good in (0, found.n):
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width), -1.0)
-    center, scale = np.median(features, axis=0), features.std(axis=0) + 1e-6
-    x, rng = expand((features - center) / scale), np.random.default_rng(seed)
-    pick = lambda rows: rows[rng.integers(0, len(rows), PAIRS)]
-    difference = x[pick(np.flatnonzero(good))] - x[pick(np.flatnonzero(~good))]
-    w = np.zeros(x.shape[1])
-    for _ in range(30):  # Newton steps of the logistic loss with a small ridge
-        lost = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
-        slope = difference.T @ lost / PAIRS - 1e-3 * w
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / PAIRS + 1e-3 * np.eye(len(w))
-        step = np.linalg.solve(curve, slope)
+    center, scale, w = np.array(found.center), np.array(found.scale) + 1e-6, np.zeros(2 * width)
+    for _ in range(30):
+        step = _newton_step(_moments(labelled, center, scale, w), w)
         w += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    return QualityModel(center, scale, w, float(np.quantile(x @ w, 1 - good.mean())))
+
+    def latent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(expand((_rows(batch.column(0)) - center) / scale) @ w)], names=["latent"])
+
+    scores = labelled.select("features").mapInArrow(latent, "latent double")
+    # Every score counts; the quantile's rank is right to a hundred-thousandth of the documents.
+    cut = scores.agg(F.percentile_approx("latent", 1 - found.good / found.n, 100_000)).first()[0]
+    return QualityModel(center, scale, w, cut)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -115,7 +165,7 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``) by ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from ``CUT``
@@ -133,18 +183,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     table = materialize(texts.mapInArrow(features, "doc_id long, features array<double>"), "quality-features")
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().filter(~held_out(F.col("doc_id")))
-    # Only ids with small hashes take part, so that all tasks together sort and send about as many rows as are fitted.
-    place = F.xxhash64("doc_id")
-    share = 1.2 * fit_rows / max(1, known.count())
-    if share < 1:
-        known = known.filter(F.pmod(place, F.lit(1_000_000)) < int(share * 1_000_000) + 100)
-    rows = table.join(known, "doc_id").orderBy(F.pmod(place, F.lit(1_000_000)), "doc_id").limit(fit_rows).select("features", "quality").collect()
-    model = fit(np.array([r[0] for r in rows]).reshape(-1, len(FEATURES)), np.array([r[1] == 1 for r in rows], dtype=bool))
+    model = fit(materialize(table.join(known, "doc_id").select("features", "quality"), "quality-labelled"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(1).flatten().to_numpy().reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(rows))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(_rows(batch.column(1))))], names=["doc_id", "score"])
 
     return table.mapInArrow(score, "doc_id long, score double").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted")
