@@ -55,12 +55,12 @@ def metric_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggs = []
     for c in METRIC_COLUMNS:
         t = F.col(c)
-        numeric = is_numeric_text(t, trimmed=True)
+        numeric = is_numeric_text(t)
         aggs += [
             F.count_if(t == "").alias(f"{c}__blank"),
             F.count_if(numeric).alias(f"{c}__numeric"),
             F.count_if((t != "") & ~numeric).alias(f"{c}__zeroed"),
-            F.sum(F.when(numeric, to_metric(t, trimmed=True))).alias(f"{c}__total"),
+            F.sum(F.when(numeric, to_metric(t))).alias(f"{c}__total"),
         ]
     wide = trimmed.agg(*aggs)
     rows = F.array(

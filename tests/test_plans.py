@@ -1,6 +1,10 @@
 """Physical plans: no Python in the hot path, no shuffle where none is needed, pruned scans."""
 
+from pyspark.sql import functions as F
+
+from hourglass.operators.timelog import kept_rows
 from hourglass.plans import monthly_report as mr
+from tests import fixtures as fx
 from tests.support import data_dir
 
 
@@ -23,3 +27,10 @@ def test_active_days_need_no_shuffle(spark):
 def test_metric_sums_scan_only_needed_columns(spark):
     plan = _plan(mr.monthly_metric_sums(spark, data_dir("sf0.001")))
     assert "remarks" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_filters_on_parsed_days_stay_short(spark):
+    # A filter is moved to the scan with the parsing in place of the column; it must not repeat that many times over.
+    kept = kept_rows(fx.log(spark), 2026)
+    plan = _plan(kept.filter(F.trunc("work_day", "month") != F.col("month")).select("qai_id"))
+    assert 0 < plan.count("work_date") < 20 and plan.count("report_month") < 20
