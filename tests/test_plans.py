@@ -34,3 +34,13 @@ def test_filters_on_parsed_days_stay_short(spark):
     kept = kept_rows(fx.log(spark), 2026)
     plan = _plan(kept.filter(F.trunc("work_day", "month") != F.col("month")).select("qai_id"))
     assert 0 < plan.count("work_date") < 20 and plan.count("report_month") < 20
+
+
+def test_log_cleaning_avoids_methods_too_large_to_compile(spark):
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    try:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+        kept_rows(fx.log(spark), None)
+        assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+    finally:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", before)
