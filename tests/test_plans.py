@@ -1,7 +1,10 @@
 """Physical plans: no Python in the hot path, no shuffle where none is needed, pruned scans."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from hourglass.functions.dates import midnight_utc
 from hourglass.operators.timelog import kept_rows
 from hourglass.plans import monthly_report as mr
 from tests import fixtures as fx
@@ -36,6 +39,11 @@ def test_filters_on_parsed_days_stay_short(spark):
     assert 0 < plan.count("work_date") < 20 and plan.count("report_month") < 20
 
 
+def test_deadlines_name_their_day_once(spark):
+    plan = _plan(spark.createDataFrame([(dt.date(2026, 1, 5),)], "day date").select(midnight_utc("day").alias("due")))
+    assert plan.count("day#") <= 2
+
+
 def test_log_cleaning_avoids_methods_too_large_to_compile(spark):
     before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
     try:
