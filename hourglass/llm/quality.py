@@ -157,6 +157,11 @@ def fit(labelled: DataFrame) -> QualityModel:
     scores = labelled.select("features").mapInArrow(latent, "latent double")
     # Every score counts; the quantile's rank is right to a hundred-thousandth of the documents.
     cut = scores.agg(F.percentile_approx("latent", 1 - found.good / found.n, 100_000)).first()[0]
+    # That is the best score to be rejected, so the cut lies between it and the next.
+    above = F.col("latent") > cut
+    following = scores.agg(F.min(F.when(above, F.col("latent"))).alias("score"), F.count_if(above).alias("n")).first()
+    if following.n >= found.good:
+        cut += (following.score - cut) * found.good / found.n
     return QualityModel(center, scale, w, cut)
 
 
