@@ -95,8 +95,9 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS, end_id:
         own, packer = encoder(vocabulary), Packer(size)
         number, full = TaskContext.get().partitionId() << 33, []
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                full += packer.add(doc, own.encode(text.as_py()) + end)
+            texts = (text.as_py() for text in batch.column(1))
+            for doc, ids in zip(batch.column(0).to_pylist(), own.encode_all(texts)):
+                full += packer.add(doc, ids + end)
                 if len(full) >= 1000:
                     yield _rows(full, number)
                     number, full = number + len(full), []
